@@ -30,4 +30,4 @@ def contains_like(text: Column, pattern: Column) -> Column:
     backslash in the pattern is taken literally.
     """
     escaped = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
-    return F.lower(text).like(F.concat(F.lit("%"), F.lower(escaped), F.lit("%")))
+    return F.like(F.lower(text), F.concat(F.lit("%"), F.lower(escaped), F.lit("%")))

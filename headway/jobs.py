@@ -2,13 +2,14 @@
 
 A folder holds one Parquet file per input table (``trip_feed.parquet``,
 ``api_requests.parquet``, ...).  Each job reads what it needs, runs its
-operators as one lazy plan and returns the result DataFrame; jobs that keep
+operators as one lazy plan and returns the result DataFrame.  Jobs that keep
 state (logs, merged tables, models, stream checkpoints) write under the
-session's shared folder (``spark.checkpoint.dir``) in a fresh sub-folder per run.
+session's shared folder (``spark.checkpoint.dir``), in a fresh sub-folder per
+run, and return the stored table.
 
-The reporting time is fixed by ``AS_OF`` so that reruns over the same landed
-data give the same answer; pass another instant to the operators directly to
-report at a different time.
+The reporting instant is fixed by ``AS_OF`` so that reruns over the same
+landed data give the same answer; call the operators directly to report at
+another time.
 """
 
 from __future__ import annotations
@@ -16,76 +17,355 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import predict, realtime, stats
-from headway.session import read_table, use_utc
+from headway.operators import features as feat
+from headway.operators import network, predict, realtime, stats
+from headway.operators import timetable as timetable_ops
+from headway.plans import features as feature_tables
+from headway.plans import realtime as realtime_tables
+from headway.plans import timetable as timetable_tables
+from headway.plans.store import TableStore
+from headway.session import new_run_dir, read_table, use_utc
+from headway.sources import holidays as hol
 from headway.sources import requests as api
+from headway.sources import weather as wx
 
 # Reporting instant of the landed data set (UTC).
 AS_OF = "2026-04-01 00:00:00"
+FEATURE_DAYS = 30
+HISTORY_DAYS = 14
+# Instants of the earlier feature build that the merge job replays.
+EARLIER_FEATURE_BUILD = "2026-03-23 00:00:00"
+# Weekly route-statistics refreshes replayed by the refresh job, oldest first.
+WEEKLY_REFRESHES = [
+    "2026-03-09 00:00:00",
+    "2026-03-16 00:00:00",
+    "2026-03-23 00:00:00",
+    "2026-03-30 00:00:00",
+]
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, name)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return read_table(spark, data_dir, "trip_feed")
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, job))
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.delay_observations(_feed(spark, data_dir))
+    return realtime.delay_observations(_table(spark, data_dir, "trip_feed"))
+
+
+def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wx.first_readings(wx.weather_scan(_table(spark, data_dir, "weather_payloads")))
+
+
+def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hol.latest_holidays(hol.holiday_scan(_table(spark, data_dir, "holiday_payloads")))
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.build_training_features(
+        _observations(spark, data_dir),
+        _holidays(spark, data_dir),
+        _weather(spark, data_dir),
+        AS_OF,
+        FEATURE_DAYS,
+    )
+
+
+# --- realtime trip feed ---------------------------------------------------------
 
 
 def flatten_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.flatten_trip_updates(_feed(spark, data_dir))
+    return realtime.flatten_trip_updates(_table(spark, data_dir, "trip_feed"))
 
 
 def flatten_stop_time_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.flatten_stop_time_updates(_feed(spark, data_dir))
+    return realtime.flatten_stop_time_updates(_table(spark, data_dir, "trip_feed"))
 
 
 def extract_delay_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.extract_delay_observations(_feed(spark, data_dir))
+    return realtime.extract_delay_observations(_table(spark, data_dir, "trip_feed"))
 
 
 def delay_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay observations table a full ingest produces (without writing it)."""
+    """The delay observations a full ingest produces, computed without writing."""
     return _observations(spark, data_dir)
 
 
+def ingest_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole trip feed into logs and the observations table; return the table."""
+    store = _store(spark, "ingest_trip_feed")
+    realtime_tables.ingest_trip_feed(store, _table(spark, data_dir, "trip_feed"))
+    return realtime_tables.stored_observations(store)
+
+
+def latest_realtime_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.latest_realtime_delay_from_feed(
+        realtime.distinct_positions(_table(spark, data_dir, "trip_feed"))
+    )
+
+
+# --- statistics and predictions -------------------------------------------------
+
+
 def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.route_delay_stats(_observations(spark, data_dir), AS_OF, 30)
+    return stats.route_delay_stats(_observations(spark, data_dir), AS_OF, FEATURE_DAYS)
 
 
 def bucket_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.bucket_delay_stats(_observations(spark, data_dir), AS_OF, 14)
+    return stats.bucket_delay_stats(_observations(spark, data_dir), AS_OF, HISTORY_DAYS)
 
 
 def bucket_delay_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.bucket_delay_interval(_observations(spark, data_dir), AS_OF, 14)
+    return stats.bucket_delay_interval(_observations(spark, data_dir), AS_OF, HISTORY_DAYS)
 
 
 def route_fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.route_fallback_stats(_observations(spark, data_dir), AS_OF, 14)
-
-
-def latest_realtime_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.latest_realtime_delay_from_feed(
-        realtime.distinct_positions(_feed(spark, data_dir))
-    )
+    return stats.route_fallback_stats(_observations(spark, data_dir), AS_OF, HISTORY_DAYS)
 
 
 def answer_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    reqs = predict.prediction_requests(read_table(spark, data_dir, "api_requests"))
+    reqs = predict.prediction_requests(_table(spark, data_dir, "api_requests"))
     return predict.predict_delay(reqs, _observations(spark, data_dir), AS_OF)
 
 
+def refresh_route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the weekly route-statistics refreshes, each over the feed landed by then."""
+    store = _store(spark, "refresh_route_delay_stats")
+    feed = _table(spark, data_dir, "trip_feed")
+    for as_of in WEEKLY_REFRESHES:
+        observations = realtime.delay_observations(feature_tables.fetched_before(feed, as_of))
+        feature_tables.refresh_route_delay_stats(store, observations, as_of, FEATURE_DAYS)
+    return store.read("route_delay_stats")
+
+
+# --- requests ---------------------------------------------------------------------
+
+
 def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return api.validate_api_requests(read_table(spark, data_dir, "api_requests"))
+    """Quarantine rejected requests in a table and return it."""
+    store = _store(spark, "validate_api_requests")
+    rejected = api.validate_api_requests(_table(spark, data_dir, "api_requests"))
+    store.replace("rejected_requests", rejected)
+    return store.read("rejected_requests")
+
+
+# --- vehicles -------------------------------------------------------------------
+
+
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return realtime.flatten_vehicle_positions(_table(spark, data_dir, "vehicle_feed"))
 
 
 def ingest_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return realtime.flatten_vehicle_positions(read_table(spark, data_dir, "vehicle_feed"))
+    """The positions log a full ingest produces, computed without writing."""
+    return _positions(spark, data_dir)
+
+
+def ingest_vehicle_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "ingest_vehicle_feed")
+    realtime_tables.ingest_vehicle_feed(store, _table(spark, data_dir, "vehicle_feed"))
+    return store.read("vehicle_positions").drop(realtime_tables.HOUR)
 
 
 def latest_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.latest_vehicle_positions(ingest_vehicle_positions(spark, data_dir))
+    return realtime.latest_vehicle_positions(_positions(spark, data_dir))
+
+
+def prune_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both feeds, then apply the six-hour retention at ``AS_OF``."""
+    store = _store(spark, "prune_realtime")
+    realtime_tables.ingest_trip_feed(store, _table(spark, data_dir, "trip_feed"))
+    realtime_tables.ingest_vehicle_feed(store, _table(spark, data_dir, "vehicle_feed"))
+    return realtime_tables.prune_realtime(store, AS_OF, 6)
+
+
+# --- weather and holidays -----------------------------------------------------------
+
+
+def weather_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wx.weather_scan(_table(spark, data_dir, "weather_payloads"))
+
+
+def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "ingest_weather")
+    feature_tables.ingest_weather(store, _table(spark, data_dir, "weather_payloads"))
+    return feature_tables.stored_weather(store)
+
+
+def holiday_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hol.holiday_scan(_table(spark, data_dir, "holiday_payloads"))
+
+
+def sync_public_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "sync_public_holidays")
+    feature_tables.sync_public_holidays(store, _table(spark, data_dir, "holiday_payloads"))
+    return store.read("public_holidays")
+
+
+# --- features -------------------------------------------------------------------------
+
+
+def join_weather_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = feat.join_weather_window(_observations(spark, data_dir), _weather(spark, data_dir))
+    return joined.select("trip_id", "stop_id", "service_date", *feat.WEATHER_VALUES)
+
+
+def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)
+
+
+def latest_bucket_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.latest_bucket_rainfall(_features(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.training_set(_features(spark, data_dir), AS_OF, FEATURE_DAYS)
+
+
+def browse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_table(spark, data_dir, "api_requests"), "features")
+    return feat.browse_features(reqs, _features(spark, data_dir))
+
+
+def merge_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An earlier feature build over the feed landed by then, merged with today's."""
+    store = _store(spark, "merge_training_features")
+    feed = _table(spark, data_dir, "trip_feed")
+    holidays, weather = _holidays(spark, data_dir), _weather(spark, data_dir)
+    earlier = realtime.delay_observations(feature_tables.fetched_before(feed, EARLIER_FEATURE_BUILD))
+    for observations, as_of in (
+        (earlier, EARLIER_FEATURE_BUILD),
+        (realtime.delay_observations(feed), AS_OF),
+    ):
+        build = feat.build_training_features(observations, holidays, weather, as_of, FEATURE_DAYS)
+        feature_tables.merge_training_features(store, build)
+    return store.read("training_features").select(*feat.FEATURE_COLUMNS)
+
+
+def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "refresh_features")
+    return feature_tables.refresh_features(
+        store,
+        _observations(spark, data_dir),
+        _holidays(spark, data_dir),
+        _weather(spark, data_dir),
+        AS_OF,
+        FEATURE_DAYS,
+    )
+
+
+# --- timetable ---------------------------------------------------------------------------
+
+
+def _timetable(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Timetable tables after validating and applying every landed archive (not written)."""
+    use_utc(spark)
+    tables, _ = timetable_tables.load_archives(spark, timetable_tables.read_members(spark, data_dir))
+    return tables
+
+
+def load_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "load_timetable")
+    use_utc(spark)
+    return timetable_tables.load_timetable(store, timetable_tables.read_members(spark, data_dir))
+
+
+def loaded_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["agencies"]
+
+
+def loaded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["routes"]
+
+
+def loaded_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["stops"]
+
+
+def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["trips"]
+
+
+def loaded_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["stop_times"]
+
+
+def loaded_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["calendar"]
+
+
+def loaded_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _timetable(spark, data_dir)["calendar_dates"]
+
+
+def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timetable_ops.integrity_violations(_timetable(spark, data_dir))
+
+
+# --- network queries -------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "api_requests")
+
+
+def search_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = _requests(spark, data_dir).filter(F.col("endpoint") == "stops")
+    return network.search_stops(reqs, _timetable(spark, data_dir)["stops"])
+
+
+def page_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_requests(spark, data_dir), "stops")
+    return network.page_stops(reqs, _timetable(spark, data_dir)["stops"])
+
+
+def lookup_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = _requests(spark, data_dir).filter(
+        (F.col("endpoint") == "stop") & F.col("stop_id").isNotNull()
+    )
+    return network.lookup_stops(reqs, _timetable(spark, data_dir)["stops"])
+
+
+def nearby_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_requests(spark, data_dir), "nearby")
+    return network.nearby_stops(reqs, _timetable(spark, data_dir)["stops"])
+
+
+def trip_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = _requests(spark, data_dir).filter(
+        (F.col("endpoint") == "trip") & F.col("trip_id").isNotNull()
+    )
+    t = _timetable(spark, data_dir)
+    return network.trip_detail(reqs, t["trips"], t["stop_times"], t["stops"])
+
+
+def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_requests(spark, data_dir), "departures")
+    t = _timetable(spark, data_dir)
+    departures = network.scheduled_departures(reqs, t["stop_times"], t["trips"], t["routes"])
+    feed = _table(spark, data_dir, "trip_feed")
+    realtime_delays = realtime.latest_realtime_delay_from_feed(realtime.distinct_positions(feed))
+    predictions = predict.predict_delay(
+        network.departure_prediction_requests(departures, realtime_delays),
+        realtime.delay_observations(feed),
+        AS_OF,
+        ids=("request_id", "rank"),
+    )
+    return network.departure_board(departures, realtime_delays, predictions)
+
+
+def live_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_requests(spark, data_dir), "live_delays")
+    feed = _table(spark, data_dir, "trip_feed")
+    return network.live_delays(
+        reqs, realtime.flatten_trip_updates(feed), realtime.flatten_stop_time_updates(feed)
+    )
+
+
+def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = api.accepted_requests(_requests(spark, data_dir), "vehicles")
+    return network.vehicles_in_bbox(reqs, realtime.latest_vehicle_positions(_positions(spark, data_dir)))

@@ -106,14 +106,16 @@ def attach_stats(requests: DataFrame, buckets: DataFrame, routes: DataFrame) ->
     return requests.join(b, BUCKET, "left").join(r, "route_id", "left")
 
 
-def predict_delay(requests: DataFrame, observations: DataFrame, as_of) -> DataFrame:
-    """Answer prediction requests (``request_id, route_id, stop_id, target_time``)."""
+def predict_delay(
+    requests: DataFrame, observations: DataFrame, as_of, ids: tuple[str, ...] = ("request_id",)
+) -> DataFrame:
+    """Answer prediction requests (``ids``, ``route_id``, ``stop_id``, ``target_time``)."""
     reqs = with_bucket(requests, "target_time")
     buckets, routes = requested_bucket_stats(observations, reqs, as_of)
     chosen = choose_prediction(attach_stats(reqs, buckets, routes))
     is_bucket = F.col("method") == "bucket_mean"
     return chosen.select(
-        "request_id",
+        *ids,
         "route_id",
         "stop_id",
         "target_time",

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from headway.operators import features as feat
 from headway.operators import network, predict, realtime, stats
+from headway.operators import model as model_ops
 from headway.operators import timetable as timetable_ops
 from headway.plans import features as feature_tables
 from headway.plans import realtime as realtime_tables
 from headway.plans import timetable as timetable_tables
+from headway.plans import training
 from headway.plans.store import TableStore
 from headway.session import new_run_dir, read_table, use_utc
 from headway.sources import holidays as hol
@@ -369,3 +371,82 @@ def live_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = api.accepted_requests(_requests(spark, data_dir), "vehicles")
     return network.vehicles_in_bbox(reqs, realtime.latest_vehicle_positions(_positions(spark, data_dir)))
+
+
+# --- model ------------------------------------------------------------------------------
+
+# Tree count used by these jobs.  The library default is the production
+# setting (400 trees); the jobs fit fewer so that a run over the landed
+# sample stays interactive.  Pass ``trees`` to the operators to change it.
+JOB_TREES = 20
+
+
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.training_set(_features(spark, data_dir), AS_OF, FEATURE_DAYS)
+
+
+def _predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = predict.with_bucket(predict.predict_requests(_requests(spark, data_dir)), "datetime")
+    return predict.with_weather_condition(reqs, feat.latest_bucket_rainfall(_features(spark, data_dir)))
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.split_train_test(_training_rows(spark, data_dir)).select(
+        "trip_id", "stop_id", "service_date", "is_test"
+    )
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    encoded = model_ops.encode_categories(
+        _training_rows(spark, data_dir), _predict_requests(spark, data_dir)
+    )
+    return encoded.select(
+        "request_id", "route_code", "stop_code", "weather_code", "hour_of_day", "day_of_week"
+    )
+
+
+def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "train_delay_model")
+    staged, _ = store.stage(model_ops.split_train_test(_training_rows(spark, data_dir)))
+    model = model_ops.train_delay_model(staged.filter(~F.col("is_test")), JOB_TREES)
+    scored = model_ops.score_delays(model, staged.filter(F.col("is_test")))
+    return scored.select("trip_id", "stop_id", "service_date", "delay_seconds", "estimate")
+
+
+def _trained_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    store = _store(spark, job)
+    training.retrain_delay_model(store, _training_rows(spark, data_dir), AS_OF, JOB_TREES)
+    return store
+
+
+def retrain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "retrain_delay_model")
+    return training.retrain_delay_model(store, _training_rows(spark, data_dir), AS_OF, JOB_TREES)
+
+
+def score_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = training.load_model(_trained_store(spark, data_dir, "score_delays"))
+    return model_ops.score_delays(model, _predict_requests(spark, data_dir)).select(
+        "request_id", "estimate"
+    )
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish, reload, and score the requests with the reloaded model.
+
+    Returns the stored metrics with ``reloaded`` (the published model loads)
+    and ``scored_rows`` (requests the reloaded model scored).
+    """
+    store = _trained_store(spark, data_dir, "model_save_load")
+    model = training.load_model(store)
+    scored = 0 if model is None else model_ops.score_delays(model, _predict_requests(spark, data_dir)).count()
+    return store.read(training.METRICS).drop("model_path").withColumns(
+        {"reloaded": F.lit(model is not None), "scored_rows": F.lit(scored).cast("bigint")}
+    )
+
+
+def answer_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = training.load_model(_trained_store(spark, data_dir, "answer_predict"))
+    reqs = _predict_requests(spark, data_dir)
+    scored = None if model is None else model_ops.score_delays(model, reqs)
+    return predict.predict_with_interval(reqs, _observations(spark, data_dir), scored, AS_OF)

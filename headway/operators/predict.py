@@ -136,3 +136,58 @@ def prediction_requests(requests: DataFrame) -> DataFrame:
         & F.col("stop_id").isNotNull()
         & F.col("at_time").isNotNull()
     ).select("request_id", "route_id", "stop_id", F.col("at_time").alias("target_time"))
+
+
+def predict_requests(requests: DataFrame) -> DataFrame:
+    """``predict`` requests with route and stop; the time is ``at_time`` or the UTC wall clock."""
+    from headway.functions.timefn import utc_wall_clock
+
+    return requests.filter(
+        (F.col("endpoint") == "predict") & F.col("route_id").isNotNull() & F.col("stop_id").isNotNull()
+    ).select(
+        "request_id",
+        "route_id",
+        "stop_id",
+        F.coalesce(F.col("at_time"), utc_wall_clock(F.col("received_at"))).alias("datetime"),
+    )
+
+
+def with_weather_condition(requests: DataFrame, rainfall: DataFrame) -> DataFrame:
+    """Attach each request bucket's latest weather condition ('unknown' when none)."""
+    return requests.join(
+        rainfall.select(*BUCKET, "weather_condition"), BUCKET, "left"
+    ).withColumn("weather_condition", F.coalesce(F.col("weather_condition"), F.lit("unknown")))
+
+
+def predict_with_interval(
+    requests: DataFrame, observations: DataFrame, scored: DataFrame | None, as_of
+) -> DataFrame:
+    """Predictions with the bucket's 80 % interval.
+
+    ``requests``: (request_id, route_id, stop_id, datetime) with bucket
+    columns.  ``scored``: (request_id, estimate) from the model, or None
+    without a model.  With a model and a full bucket the model's estimate is
+    used; otherwise as ``predict_delay``.  Interval and confidence come from
+    the bucket, so an estimate may fall outside its interval.
+    """
+    buckets, routes = requested_bucket_stats(observations, requests, as_of)
+    joined = attach_stats(requests, buckets, routes)
+    if scored is not None:
+        joined = joined.join(scored.select("request_id", "estimate"), "request_id", "left")
+        chosen = choose_prediction(joined, estimate="estimate")
+    else:
+        chosen = choose_prediction(joined)
+    with_interval = F.col("method").isin("ml_model", "bucket_mean")
+    return chosen.select(
+        "request_id",
+        "route_id",
+        "stop_id",
+        "datetime",
+        "predicted_delay_seconds",
+        "method",
+        "sample_size",
+        "confidence",
+        F.when(with_interval, F.col("b_lower")).alias("lower_seconds"),
+        F.when(with_interval, F.col("b_upper")).alias("upper_seconds"),
+        F.when(with_interval, F.col("b_level")).alias("level"),
+    )

@@ -14,7 +14,10 @@ SECONDS_PER_DAY = 86_400
 # 1970-01-01 was a Thursday: weekday 3 when Monday is 0.
 EPOCH_WEEKDAY = 3
 
-_NTZ_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _ntz_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_or(seconds: Column, fallback: Column) -> Column:
@@ -54,12 +57,12 @@ def seconds_of_day(ts: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall clock of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _ntz_epoch())
 
 
 def wall_clock_as_utc(ntz: Column) -> Column:
     """A wall clock read as a UTC instant."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), ntz))
 
 
 def wall_hour(ntz: Column) -> Column:

@@ -24,16 +24,19 @@ POSITION = ["poll_seq", "entity_idx"]
 UPDATE_POSITION = ["poll_seq", "entity_idx", "update_idx"]
 OBSERVATION_KEY = ["trip_id", "stop_id", "service_date"]
 
-_TU = F.col("trip_update")
+
+
+def _tu() -> Column:
+    return F.col("trip_update")
 
 
 def _header_columns() -> list[Column]:
-    trip = _TU.getField("trip")
+    trip = _tu().getField("trip")
     return [
         F.coalesce(trip.getField("trip_id"), F.lit("")).alias("trip_id"),
         blank_to_null(trip.getField("route_id")).alias("route_id"),
-        blank_to_null(_TU.getField("vehicle").getField("id")).alias("vehicle_id"),
-        epoch_or(_TU.getField("timestamp"), F.col("fetched_at")).alias("recorded_at"),
+        blank_to_null(_tu().getField("vehicle").getField("id")).alias("vehicle_id"),
+        epoch_or(_tu().getField("timestamp"), F.col("fetched_at")).alias("recorded_at"),
         compact_date(blank_to_null(trip.getField("start_date"))).alias("start_date"),
         trip.getField("schedule_relationship").cast("smallint").alias("schedule_relationship"),
     ]
@@ -65,15 +68,15 @@ def distinct_positions(feed: DataFrame) -> DataFrame:
 def flatten_trip_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """One trip-update header per feed entity that carries a trip update."""
     rows = distinct_positions(feed) if dedupe else feed
-    return rows.filter(_TU.isNotNull()).select(*POSITION, *_header_columns())
+    return rows.filter(_tu().isNotNull()).select(*POSITION, *_header_columns())
 
 
 def flatten_stop_time_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per stop-time update, linked to its header by feed position."""
     rows = distinct_positions(feed) if dedupe else feed
-    exploded = rows.filter(_TU.isNotNull()).select(
+    exploded = rows.filter(_tu().isNotNull()).select(
         *POSITION,
-        F.posexplode(_TU.getField("stop_time_update")).alias("update_idx", "u"),
+        F.posexplode(_tu().getField("stop_time_update")).alias("update_idx", "u"),
     )
     return exploded.select(
         *POSITION, F.col("update_idx").cast("int").alias("update_idx"), *_update_columns(F.col("u"))
@@ -86,10 +89,10 @@ def trip_update_rows(feed: DataFrame) -> DataFrame:
     Header and updates come from the same feed row, so joining the two logs
     back together would only add a shuffle.
     """
-    exploded = feed.filter(_TU.isNotNull()).select(
+    exploded = feed.filter(_tu().isNotNull()).select(
         *POSITION,
         *_header_columns(),
-        F.posexplode(_TU.getField("stop_time_update")).alias("update_idx", "u"),
+        F.posexplode(_tu().getField("stop_time_update")).alias("update_idx", "u"),
     )
     header = ["trip_id", "route_id", "vehicle_id", "recorded_at", "start_date"]
     return exploded.select(

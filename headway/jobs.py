@@ -30,6 +30,7 @@ from headway.session import new_run_dir, read_table, use_utc
 from headway.sources import holidays as hol
 from headway.sources import requests as api
 from headway.sources import weather as wx
+from headway.streaming import ingest as streams
 
 # Reporting instant of the landed data set (UTC).
 AS_OF = "2026-04-01 00:00:00"
@@ -450,3 +451,37 @@ def answer_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = _predict_requests(spark, data_dir)
     scored = None if model is None else model_ops.score_delays(model, reqs)
     return predict.predict_with_interval(reqs, _observations(spark, data_dir), scored, AS_OF)
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def _landed(data_dir: str, name: str) -> str:
+    """A file pattern matching the landed table (the file source lists patterns, not files)."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _run_stream(spark: SparkSession, data_dir: str, name: str, job: str, start) -> TableStore:
+    """Run a stream over a landed table until it has consumed everything, then stop."""
+    store = _store(spark, job)
+    schema = _table(spark, data_dir, name).schema
+    query = start(spark, _landed(data_dir, name), store, store.path("_checkpoint"), schema)
+    query.awaitTermination()
+    return store
+
+
+def stream_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _run_stream(spark, data_dir, "trip_feed", "stream_trip_updates", streams.stream_trip_updates)
+    return realtime_tables.stored_observations(store)
+
+
+def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _run_stream(
+        spark, data_dir, "vehicle_feed", "stream_vehicle_positions", streams.stream_vehicle_positions
+    )
+    return store.read("vehicle_positions").drop(realtime_tables.HOUR)
+
+
+def stream_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _run_stream(spark, data_dir, "weather_payloads", "stream_weather", streams.stream_weather)
+    return feature_tables.stored_weather(store)

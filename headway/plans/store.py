@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from headway.session import delete_path, path_exists
+from headway.session import delete_path, has_data_files
 
 
 class TableStore:
@@ -24,9 +24,8 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS") or path_exists(
-            self.spark, self.path(name)
-        )
+        """True once the table holds data (an empty write leaves no data files)."""
+        return has_data_files(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The stored table, or an empty one of ``schema`` when it does not exist yet."""
@@ -75,7 +74,10 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Replace the whole table with ``df`` (which may read the table itself)."""
         staging = self._stage(df, partition_by)
-        staged = self.spark.read.parquet(staging)
+        if has_data_files(self.spark, staging):
+            staged = self.spark.read.parquet(staging)
+        else:
+            staged = self.spark.createDataFrame([], df.schema)
         writer = staged.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -88,6 +90,9 @@ class TableStore:
             self.append(name, df, partition_by)
             return
         staging = self._stage(df, partition_by)
+        if not has_data_files(self.spark, staging):
+            delete_path(self.spark, staging)
+            return
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")

@@ -264,11 +264,24 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- timetable ---------------------------------------------------------------------------
 
 
+_TIMETABLES: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
 def _timetable(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Timetable tables after validating and applying every landed archive (not written)."""
+    """Timetable tables after validating and applying every landed archive (not written).
+
+    Validation takes a few small jobs per archive, so the validated tables
+    (small dimensions, persisted) are kept for the rest of the application
+    and shared by the network jobs that read the same folder.
+    """
     use_utc(spark)
-    tables, _ = timetable_tables.load_archives(spark, timetable_tables.read_members(spark, data_dir))
-    return tables
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _TIMETABLES:
+        tables, _ = timetable_tables.load_archives(
+            spark, timetable_tables.read_members(spark, data_dir)
+        )
+        _TIMETABLES[key] = tables
+    return _TIMETABLES[key]
 
 
 def load_timetable(spark: SparkSession, data_dir: str) -> DataFrame:

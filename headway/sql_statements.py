@@ -25,10 +25,10 @@ def _raw(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The statement for ``name`` with its includes expanded."""
     text = _raw(name)
-    return _INCLUDE.sub(lambda m: "(" + reference_sql(m.group(1)).rstrip().rstrip(";") + ")", text)
+    return _INCLUDE.sub(lambda m: "(" + sql_statement(m.group(1)).rstrip().rstrip(";") + ")", text)
 
 
 def available() -> list[str]:

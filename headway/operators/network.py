@@ -43,6 +43,11 @@ def _grams(text: Column, n: int) -> Column:
     )
 
 
+def _tagged(grams: Column, n: int) -> Column:
+    """Each gram as a struct (n, gram)."""
+    return F.transform(grams, lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
+
+
 def stop_gram_index(stops: DataFrame) -> DataFrame:
     """(n, gram, stop_id) for every 1-, 2- and 3-character substring of lower-case name and code."""
     name = F.lower(F.col("name"))
@@ -51,7 +56,7 @@ def stop_gram_index(stops: DataFrame) -> DataFrame:
         F.flatten(
             F.array(
                 *[
-                    F.transform(F.array_union(_grams(name, n), _grams(code, n)), lambda g, n=n: F.struct(F.lit(n).alias("n"), g.alias("gram")))
+                    _tagged(F.array_union(_grams(name, n), _grams(code, n)), n)
                     for n in range(1, GRAM + 1)
                 ]
             )

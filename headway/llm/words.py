@@ -65,9 +65,9 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         first = last
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions at which a word begins; words end at ASCII white space or with their text."""
-    inside = ~SPACE[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """Byte positions at which a word begins; words end at bytes marked in ``gaps`` or with their text."""
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -75,11 +75,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, letters A-Z lower-cased, and the row offsets into them."""
-    starts = word_starts(data, offsets)
+def hashes_at(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """Hash of the word at every start, letters A-Z lower-cased."""
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64)
     up, down = _powers(max(21, int(len(data)).bit_length()))
-    sums = np.add.reduceat(BYTE_VALUES[data] * up[: len(data)], starts)
-    return mix(sums * down[starts]), np.searchsorted(starts, offsets)
+    values = np.where(gaps, np.uint64(0), BYTE_VALUES)
+    return mix(np.add.reduceat(values[data] * up[: len(data)], starts) * down[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word between white space, and the row offsets into them."""
+    starts = word_starts(data, offsets)
+    return hashes_at(data, starts), np.searchsorted(starts, offsets)

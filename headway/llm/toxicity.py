@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.folds import in_training
 from headway.llm.words import BYTE_VALUES, hashes_at, mix, text_slices, word_starts
 from headway.session import read_table
 
@@ -35,18 +36,19 @@ _GAPS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embedding rows of all words, where each word's rows begin, and the row offsets of the texts into the words."""
-    starts = word_starts(data, offsets, _GAPS)
+    inside = ~_GAPS[data]
+    starts = word_starts(inside, offsets)
     within = np.zeros(len(data) + RUN, dtype=np.int32)
     within[starts] = 1
     within = np.cumsum(within, dtype=np.int32)
-    within[: len(data)] *= ~_GAPS[data]
+    within[: len(data)] *= inside
     within[len(data) :] = 0
     values = np.concatenate([BYTE_VALUES[data], np.zeros(RUN, dtype=np.uint64)])
     runs = np.flatnonzero((within[:-RUN] > 0) & (within[:-RUN] == within[RUN - 1 : -1]))
     code = values[runs]
     for k in range(1, RUN):
         code = code * _MARK + values[runs + k]
-    whole = mix(hashes_at(data, starts, _GAPS) + np.uint64(1))
+    whole = mix(hashes_at(data, inside, starts) + np.uint64(1))
     before = np.searchsorted(runs, starts)
     rows = np.insert(mix(code), before, whole) & np.uint64(BUCKETS - 1)
     return rows.astype(np.int32), before + np.arange(len(starts)), np.searchsorted(starts, offsets)
@@ -223,11 +225,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str | None
     return [row.text for row in sample], [int(row.toxic) for row in sample]
 
 
-def in_training(doc_id: str = "doc_id") -> F.Column:
-    """Whether a document is outside the held-out fifth."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 != 0
-
-
 def toxicity_scores(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs(doc_id, text)``.
 

@@ -65,9 +65,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         first = last
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
-    """Byte positions at which a word begins; words end at bytes marked in ``gaps`` or with their text."""
-    inside = ~gaps[data]
+def word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions at which a run of bytes marked in ``inside`` begins; runs end with their text."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -75,16 +74,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE)
     return np.flatnonzero(begins)
 
 
-def hashes_at(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
-    """Hash of the word at every start, letters A-Z lower-cased."""
+def hashes_at(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the run of marked bytes at every start, letters A-Z lower-cased."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     up, down = _powers(max(21, int(len(data)).bit_length()))
-    values = np.where(gaps, np.uint64(0), BYTE_VALUES)
-    return mix(np.add.reduceat(values[data] * up[: len(data)], starts) * down[starts])
+    return mix(np.add.reduceat(BYTE_VALUES[data] * inside * up[: len(data)], starts) * down[starts])
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word between white space, and the row offsets into them."""
-    starts = word_starts(data, offsets)
-    return hashes_at(data, starts), np.searchsorted(starts, offsets)
+    inside = ~SPACE[data]
+    starts = word_starts(inside, offsets)
+    return hashes_at(data, inside, starts), np.searchsorted(starts, offsets)

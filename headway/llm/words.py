@@ -45,21 +45,22 @@ def _powers(log2: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch with the column's UTF-8 bytes and the row offsets into them.
-
-    A null text has no bytes.
-    """
+def text_bytes(batch: pa.RecordBatch, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a column and the row offsets into them; a null text has no bytes."""
     texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+    if not len(texts):
+        return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     _, ends, data = texts.buffers()
-    if len(texts) == 0:
-        return
     ends = np.frombuffer(ends, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    return data[ends[0] : ends[-1]], ends - ends[0]
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a batch, each with the column's UTF-8 bytes and the row offsets into them."""
+    data, ends = text_bytes(batch, column)
     first = 0
-    while first < len(texts):
+    while first < batch.num_rows:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
         yield batch.slice(first, last - first), data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last

@@ -14,6 +14,8 @@ another time.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from headway.plans import realtime as realtime_tables
 from headway.plans import timetable as timetable_tables
 from headway.plans import training
 from headway.plans.store import TableStore
-from headway.session import new_run_dir, read_table, use_utc
+from headway.session import new_run_dir, read_table, shared_dir, use_utc
 from headway.sources import holidays as hol
 from headway.sources import requests as api
 from headway.sources import weather as wx
@@ -264,24 +266,14 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- timetable ---------------------------------------------------------------------------
 
 
-_TIMETABLES: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
-
 def _timetable(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Timetable tables after validating and applying every landed archive (not written).
+    """Timetable tables after applying every landed archive, newest last (lazy, not validated).
 
-    Validation takes a few small jobs per archive, so the validated tables
-    (small dimensions, persisted) are kept for the rest of the application
-    and shared by the network jobs that read the same folder.
+    References that an archive leaves dangling stay visible here; ``load_timetable``
+    is the strict form that rejects such an archive.
     """
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _TIMETABLES:
-        tables, _ = timetable_tables.load_archives(
-            spark, timetable_tables.read_members(spark, data_dir)
-        )
-        _TIMETABLES[key] = tables
-    return _TIMETABLES[key]
+    return timetable_tables.applied_archives(spark, timetable_tables.read_members(spark, data_dir))
 
 
 def load_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,12 +381,6 @@ def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- model ------------------------------------------------------------------------------
 
-# Tree count used by these jobs.  The library default is the production
-# setting (400 trees); the jobs fit fewer so that a run over the landed
-# sample stays interactive.  Pass ``trees`` to the operators to change it.
-JOB_TREES = 20
-
-
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.training_set(_features(spark, data_dir), AS_OF, FEATURE_DAYS)
 
@@ -422,37 +408,45 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "train_delay_model")
     staged, _ = store.stage(model_ops.split_train_test(_training_rows(spark, data_dir)))
-    model = model_ops.train_delay_model(staged.filter(~F.col("is_test")), JOB_TREES)
+    model = model_ops.train_delay_model(staged.filter(~F.col("is_test")))
     scored = model_ops.score_delays(model, staged.filter(F.col("is_test")))
     return scored.select("trip_id", "stop_id", "service_date", "delay_seconds", "estimate")
 
 
-def _trained_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    store = _store(spark, job)
-    training.retrain_delay_model(store, _training_rows(spark, data_dir), AS_OF, JOB_TREES)
-    return store
+def _model_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Where the model trained on a landed folder is published, shared by all jobs."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{shared_dir(spark)}/headway/delay_model/{name}")
+
+
+def _published_model(spark: SparkSession, data_dir: str):
+    """The published model; it is trained first only when there is none."""
+    store = _model_store(spark, data_dir)
+    model = training.load_model(store)
+    if model is None:
+        training.retrain_delay_model(store, _training_rows(spark, data_dir), AS_OF)
+        model = training.load_model(store)
+    return model
 
 
 def retrain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "retrain_delay_model")
-    return training.retrain_delay_model(store, _training_rows(spark, data_dir), AS_OF, JOB_TREES)
+    return training.retrain_delay_model(_model_store(spark, data_dir), _training_rows(spark, data_dir), AS_OF)
 
 
 def score_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = training.load_model(_trained_store(spark, data_dir, "score_delays"))
+    model = _published_model(spark, data_dir)
     return model_ops.score_delays(model, _predict_requests(spark, data_dir)).select(
         "request_id", "estimate"
     )
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and publish, reload, and score the requests with the reloaded model.
+    """Load the published model and score the requests with it.
 
     Returns the stored metrics with ``reloaded`` (the published model loads)
     and ``scored_rows`` (requests the reloaded model scored).
     """
-    store = _trained_store(spark, data_dir, "model_save_load")
-    model = training.load_model(store)
+    model, store = _published_model(spark, data_dir), _model_store(spark, data_dir)
     scored = 0 if model is None else model_ops.score_delays(model, _predict_requests(spark, data_dir)).count()
     return store.read(training.METRICS).drop("model_path").withColumns(
         {"reloaded": F.lit(model is not None), "scored_rows": F.lit(scored).cast("bigint")}
@@ -460,7 +454,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = training.load_model(_trained_store(spark, data_dir, "answer_predict"))
+    model = _published_model(spark, data_dir)
     reqs = _predict_requests(spark, data_dir)
     scored = None if model is None else model_ops.score_delays(model, reqs)
     return predict.predict_with_interval(reqs, _observations(spark, data_dir), scored, AS_OF)

@@ -9,8 +9,6 @@ fitted ``PipelineModel`` scores any table of rows.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -85,6 +83,10 @@ def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return rows.withColumn("is_test", u < test_share)
 
 
+# Share of the train rows that decides how far the trees' estimates are trusted.
+TRUST_SHARE = 0.2
+
+
 def model_pipeline(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNING_RATE, seed: int = SEED) -> Pipeline:
     """Encoding, feature vector and boosted regression trees (squared error)."""
     indexers = _indexers()
@@ -107,7 +109,7 @@ def model_pipeline(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNIN
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="_label",
-        predictionCol="estimate",
+        predictionCol="_raw_estimate",
         maxIter=trees,
         maxDepth=depth,
         stepSize=rate,
@@ -122,8 +124,28 @@ def _as_training(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_label", F.col(TARGET).cast("double"))
 
 
+def _trust(scored: DataFrame, mean: float) -> float:
+    """Weight from 0 to 1 for the trees' estimates against the mean.
+
+    It is the least-squares weight on each half of the rows, the smaller of the two:
+    a weight that one extreme delay suggests finds no support in the other half.
+    """
+    half = F.pmod(F.xxhash64(F.lit(SEED + 1), "trip_id", "stop_id", "service_date"), F.lit(2))
+    raised = F.col("_raw_estimate") - F.lit(mean)
+    sums = scored.groupBy(half.alias("half")).agg(
+        F.sum(raised * (F.col("_label") - F.lit(mean))).alias("common"), F.sum(raised * raised).alias("own")
+    )
+    weights = [r["common"] / r["own"] if r["own"] else 0.0 for r in sums.collect()]
+    return min(1.0, max(0.0, min(weights))) if len(weights) == 2 else 0.0
+
+
 def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
-    """Fit encoding and trees on the train rows."""
+    """Fit encoding and trees on the train rows, then pull the estimates towards their mean.
+
+    Squared error makes trees follow extreme delays.  A seeded fifth of the train rows is
+    kept from the trees and tells how much of their departure from the mean holds up; that
+    weight is the last stage of the model.
+    """
     encoder = encoding_pipeline().fit(train)
     counts = _label_counts(encoder)
     pipeline = model_pipeline(trees)
@@ -133,7 +155,12 @@ def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
     for c in CATEGORICAL:
         statement = statement.replace(f"__LABELS_{CODES[c]}__", str(counts[c]))
     codes.setStatement(statement)
-    return pipeline.fit(_as_training(train))
+    folds = split_train_test(_as_training(train), TRUST_SHARE, SEED + 2)
+    fitted = pipeline.fit(folds.filter(~F.col("is_test")).drop("is_test"))
+    mean = train.select(F.avg(F.col(TARGET).cast("double"))).first()[0]
+    weight = _trust(fitted.transform(folds.filter(F.col("is_test")).drop("is_test")), mean)
+    pull = SQLTransformer(statement=f"SELECT *, {mean!r}D + {weight!r}D * (_raw_estimate - {mean!r}D) AS estimate FROM __THIS__")
+    return PipelineModel(stages=[*fitted.stages, pull])
 
 
 def score_delays(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -145,7 +172,3 @@ def score_delays(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def rmse(scored: DataFrame) -> F.Column:
     return F.sqrt(F.avg(F.pow(F.col("estimate") - F.col(TARGET), 2)))
-
-
-def metrics_json(metrics: dict) -> str:
-    return json.dumps(metrics, default=str, sort_keys=True)

@@ -506,7 +506,13 @@ def vehicles_in_bbox(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
     # Boxes: positions are indexed in lon/lat cells at every level; a request
     # reads the cells covering its box at the level where it spans few cells.
-    boxed = reqs.filter(F.col("_box").isNotNull())
+    # No position lies beyond the globe, so neither do the cells of a larger box.
+    edges = {"min_lon": F.greatest, "min_lat": F.greatest, "max_lon": F.least, "max_lat": F.least}
+    limits = {"min_lon": -180.0, "min_lat": -90.0, "max_lon": 180.0, "max_lat": 90.0}
+    clamped = F.struct(*[edge(F.col(f"_box.{name}"), F.lit(limits[name])).alias(name) for name, edge in edges.items()])
+    boxed = reqs.filter(F.col("_box").isNotNull()).withColumn("_box", clamped).filter(
+        "_box.min_lon <= _box.max_lon AND _box.min_lat <= _box.max_lat"
+    )
     width = F.greatest(F.col("_box.max_lon") - F.col("_box.min_lon"), F.col("_box.max_lat") - F.col("_box.min_lat"), F.lit(BOX_BASE_DEG))
     level = F.least(F.lit(BOX_LEVELS), F.greatest(F.lit(0), F.ceil(F.log2(width / BOX_BASE_DEG)))).cast("int")
     size = F.lit(BOX_BASE_DEG) * F.pow(F.lit(2.0), F.col("level"))

@@ -8,8 +8,6 @@ route or stop holds one entry per distinct delay, not one per row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,10 +101,3 @@ def route_fallback_stats(observations: DataFrame, as_of, days: int = 14) -> Data
             F.avg("delay_seconds").alias("avg_delay_seconds"),
         )
     )
-
-
-def as_of_date(as_of) -> dt.date:
-    """The UTC calendar date of ``as_of``."""
-    if isinstance(as_of, dt.datetime):
-        return as_of.date()
-    return dt.date.fromisoformat(str(as_of)[:10])

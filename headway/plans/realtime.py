@@ -92,10 +92,10 @@ def merge_observations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     """Ingest one batch of trip-feed rows (a whole table or a micro-batch).
 
-    Positions already in the header log are skipped; the rest are appended to
-    both logs and merged into the observations of the service dates they touch.
-    The batch's new headers are staged first: once the log is appended to, the
-    lazy anti-join would no longer find them new.
+    Positions already in the header log are skipped.  The log is written last, so a
+    batch that fails half way is new again when it is replayed: merging its
+    observations a second time changes nothing, and stop updates that were stored
+    before the failure are told by their own positions.
     """
     headers = rt.flatten_trip_updates(feed).withColumn(HOUR, _hour())
     stored_headers = store.read("trip_updates", HEADER_SCHEMA)
@@ -105,16 +105,19 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     new_positions = staged.select(*rt.POSITION)
     batch = rt.distinct_positions(feed).join(new_positions, rt.POSITION, "left_semi")
 
-    store.append("trip_updates", staged, [HOUR])
-    updates = rt.flatten_stop_time_updates(batch, dedupe=False).join(
-        staged.select(*rt.POSITION, HOUR), rt.POSITION
-    )
-    store.append("stop_time_updates", updates, [HOUR])
-
     reduced = rt.reduce_observations(rt.extract_delay_observations(batch, dedupe=False))
     stored = store.read("delay_observations", OBSERVATION_SCHEMA)
     touched = stored.join(reduced.select("service_date").distinct(), "service_date", "left_semi")
     store.replace_partitions("delay_observations", merge_observations(touched, reduced), ["service_date"])
+
+    updates = rt.flatten_stop_time_updates(batch, dedupe=False).join(
+        staged.select(*rt.POSITION, HOUR), rt.POSITION
+    )
+    if store.exists("stop_time_updates"):
+        known = store.read("stop_time_updates").select(*rt.POSITION, HOUR)
+        updates = updates.join(known, [*rt.POSITION, HOUR], "left_anti").select(*updates.columns)
+    store.append("stop_time_updates", updates, [HOUR])
+    store.append("trip_updates", staged, [HOUR])
     store.drop_stage(staging)
 
 

@@ -59,7 +59,7 @@ def apply_archive(
         return dict(normalized)
     after = {}
     for table in TABLES:
-        if table == "stop_times":
+        if table == "stop_times" and table in normalized:
             after[table] = normalized[table]
         elif table in normalized:
             after[table] = upsert_rows(current[table], normalized[table], tt.KEYS[table])
@@ -99,6 +99,16 @@ def _empty_tables(spark: SparkSession, members: dict[str, DataFrame]) -> dict[st
     }
 
 
+def applied_archives(spark: SparkSession, members: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every archive applied in date order without validation, as lazy tables."""
+    current = _empty_tables(spark, members)
+    dates = member_dates(members)
+    for date in sorted(set().union(*dates.values())):
+        present = archive_members(members, dates, date)
+        current = apply_archive(current, {tt.MEMBERS[m]: tt.NORMALIZERS[tt.MEMBERS[m]](df) for m, df in present.items()})
+    return current
+
+
 def load_archives(
     spark: SparkSession, members: dict[str, DataFrame], store: TableStore | None = None
 ) -> tuple[dict[str, DataFrame], list[tuple[dt.date, bool]]]:

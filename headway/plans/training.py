@@ -31,16 +31,14 @@ def retrain_delay_model(
 ) -> DataFrame:
     """Split, fit, evaluate and publish; under 200 rows report 'skipped' and keep the old model."""
     spark = store.spark
-    n_total = training_rows.count()
+    staged, staging = store.stage(ml.split_train_test(training_rows))
+    n_total = staged.count()
     if n_total < ml.MIN_TRAINING_ROWS:
+        store.drop_stage(staging)
         return spark.createDataFrame(
             [("skipped", n_total, None, None, None, None, None, None, None, None)], METRICS_SCHEMA
         )
-    split = ml.split_train_test(training_rows)
-    staged, staging = store.stage(split)
-    train = staged.filter(~F.col("is_test"))
-    test = staged.filter(F.col("is_test"))
-    model = ml.train_delay_model(train, trees)
+    model = ml.train_delay_model(staged.filter(~F.col("is_test")), trees)
     scored = ml.score_delays(model, staged)
     summary = scored.groupBy("is_test").agg(F.count("*").alias("n"), ml.rmse(scored).alias("rmse"))
     by_split = {r["is_test"]: (r["n"], r["rmse"]) for r in summary.collect()}
@@ -63,7 +61,6 @@ def retrain_delay_model(
     )
     store.replace(METRICS, metrics.withColumn("model_path", F.lit(model_path)))
     store.drop_stage(staging)
-    del train, test
     return metrics
 
 

@@ -1,95 +1,78 @@
-"""The delay model: quality against the mean, unseen categories, save and load, the row gate."""
+"""The delay model: quality against the mean, unseen categories, publishing, the row gate."""
 
 from __future__ import annotations
 
-import random
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
-from headway.functions.weather import weather_condition
 from headway.operators import model as ml
 from headway.plans import training
 from headway.plans.store import TableStore
 
-
-def synthetic_rows(spark, n=600, seed=0):
-    """Made-up training rows: rush hours and rain add delay, plus noise."""
-    rng = random.Random(seed)
-    rows = []
-    for i in range(n):
-        hour = rng.randrange(24)
-        rain = rng.choices([None, 0.0, 0.5, 3.0], weights=[10, 60, 20, 10])[0]
-        delay = 30 + (90 if 7 <= hour <= 9 else 0)
-        delay += 60 if rain is not None and rain > 2.0 else 20 if rain is not None and rain > 0.2 else 0
-        delay = max(-30, int(delay + rng.gauss(0, 15)))
-        rows.append(
-            (f"R{rng.randrange(8)}", f"T{i}", f"S{rng.randrange(20)}", hour, rng.randrange(7), rain, delay)
-        )
-    df = spark.createDataFrame(
-        rows,
-        "route_id string, trip_id string, stop_id string, hour_of_day smallint, "
-        "day_of_week smallint, rainfall_mm double, delay_seconds int",
-    )
-    return df.withColumns(
-        {
-            "service_date": F.to_date(F.lit("2026-03-20")),
-            "weather_condition": weather_condition(F.col("rainfall_mm")),
-        }
+NOW = "2031-07-02 12:00:00"
+
+
+def timetable_rows(spark, n, extreme=0):
+    """Made-up rows: each line has its own delay, doubled on Sundays; every ``extreme``-th is absurd."""
+    line = F.col("id") * 7 % 5
+    delay = 40 * line * F.when(F.col("id") % 7 == 6, 2).otherwise(1) + F.pmod(F.xxhash64("id"), F.lit(9))
+    if extreme:
+        delay = F.when(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(extreme)) == 0, F.lit(-86_400)).otherwise(delay)
+    return spark.range(n).select(
+        F.concat(F.lit("line-"), line).alias("route_id"),
+        F.concat(F.lit("t"), "id").alias("trip_id"),
+        F.concat(F.lit("halt-"), F.col("id") % 11).alias("stop_id"),
+        F.lit("2031-07-01").cast("date").alias("service_date"),
+        (F.col("id") % 24).cast("smallint").alias("hour_of_day"),
+        (F.col("id") % 7).cast("smallint").alias("day_of_week"),
+        F.when(F.col("id") % 4 == 0, "heavy_rain").otherwise("clear").alias("weather_condition"),
+        delay.cast("int").alias("delay_seconds"),
     )
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    return synthetic_rows(spark).cache()
+def errors(rows, trees):
+    """Test RMSE of the model and of the train mean."""
+    split = ml.split_train_test(rows).cache()
+    train, test = split.filter("NOT is_test"), split.filter("is_test")
+    scored = ml.score_delays(ml.train_delay_model(train, trees), test)
+    mean = train.agg(F.avg("delay_seconds")).first()[0]
+    return scored.agg(ml.rmse(scored), F.sqrt(F.avg(F.pow(F.col("delay_seconds") - mean, 2)))).first()
 
 
-def test_split_is_stable_and_near_share(rows):
-    a = {r["trip_id"] for r in ml.split_train_test(rows).filter("is_test").collect()}
-    b = {r["trip_id"] for r in ml.split_train_test(rows.repartition(7)).filter("is_test").collect()}
-    assert a == b
-    assert abs(len(a) / 600 - 0.2) <= max(0.01, 3 * (0.16 / 600) ** 0.5)
+def test_learns_lines_and_days(spark):
+    model, mean = errors(timetable_rows(spark, 1_500), 25)
+    assert model < mean / 3
 
 
-def test_model_beats_the_mean_and_scores_unseen(spark, rows):
-    split = ml.split_train_test(rows)
-    train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
-    model = ml.train_delay_model(train, trees=20)
-    scored = ml.score_delays(model, test)
-    mean = train.select(F.avg("delay_seconds")).first()[0]
-    model_rmse = scored.select(ml.rmse(scored)).first()[0]
-    mean_rmse = test.select(F.sqrt(F.avg(F.pow(F.col("delay_seconds") - F.lit(mean), 2)))).first()[0]
-    assert model_rmse <= mean_rmse and model_rmse < 50
-    unseen = spark.createDataFrame(
-        [("NEW_ROUTE", "NEW_STOP", 10, 3, "blizzard"), (None, None, 8, 1, None)],
-        "route_id string, stop_id string, hour_of_day smallint, day_of_week smallint, weather_condition string",
-    )
-    estimates = [r["estimate"] for r in ml.score_delays(model, unseen).collect()]
-    assert all(e == e and abs(e) < 1e6 for e in estimates)
+def test_extreme_delays_do_not_make_it_worse_than_the_mean(spark):
+    model, mean = errors(timetable_rows(spark, 1_500, extreme=150), 25)
+    assert model <= mean * 1.0001
 
 
-def test_codes_are_sorted_and_unseen_is_minus_one(spark, rows):
-    probe = spark.createDataFrame(
-        [("R0", "S0", "clear"), ("R7", "S9", "unknown"), ("zz", None, "snow")],
-        "route_id string, stop_id string, weather_condition string",
-    )
-    got = [tuple(r) for r in ml.encode_categories(rows, probe).select("route_code", "stop_code", "weather_code").collect()]
-    assert got[0] == (0, 0, 0)
-    assert got[1][0] == 7 and got[1][2] == 3
-    assert got[2] == (-1, -1, -1)
+def test_split_does_not_depend_on_partitions(spark):
+    rows = timetable_rows(spark, 2_000)
+    chosen = [{r.trip_id for r in ml.split_train_test(rows.repartition(k)).filter("is_test").collect()} for k in (1, 5)]
+    assert chosen[0] == chosen[1] and 330 < len(chosen[0]) < 470
 
 
-def test_publish_reload_and_gate(spark, rows):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="model-", dir="/tmp"))
-    assert training.load_model(store) is None
-    skipped = training.retrain_delay_model(store, rows.limit(150), "2026-04-01 00:00:00", trees=5).first()
-    assert skipped["status"] == "skipped" and skipped["n_total"] == 150
+def test_codes_follow_text_order(spark):
+    train = spark.createDataFrame([("b", "10", "clear"), ("a", "9", "heavy_rain"), ("b", "x", "clear")], "route_id string, stop_id string, weather_condition string")
+    probe = train.union(spark.createDataFrame([("c", None, "hail")], train.schema))
+    got = [tuple(r) for r in ml.encode_categories(train, probe).select("route_code", "stop_code", "weather_code").collect()]
+    assert got == [(1, 0, 0), (0, 1, 1), (1, 2, 0), (-1, -1, -1)]
+
+
+@pytest.mark.parametrize("rows", [0, 199])
+def test_too_few_rows_publish_nothing(spark, tmp_path, rows):
+    store = TableStore(spark, str(tmp_path / "model"))
+    report = training.retrain_delay_model(store, timetable_rows(spark, rows), NOW, trees=2).first()
+    assert (report["status"], report["n_total"]) == ("skipped", rows)
     assert training.load_model(store) is None
-    trained = training.retrain_delay_model(store, rows, "2026-04-01 00:00:00", trees=5).first()
-    assert trained["status"] == "trained"
-    assert trained["n_train"] + trained["n_test"] == 600
-    assert trained["model_version"] == "20260401T000000Z"
-    model = training.load_model(store)
-    assert model is not None
-    assert ml.score_delays(model, rows.limit(5)).count() == 5
+
+
+def test_published_model_scores_unknown_values(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "model"))
+    report = training.retrain_delay_model(store, timetable_rows(spark, 200), NOW, trees=3).first()
+    assert report["status"] == "trained" and report["n_train"] + report["n_test"] == 200
+    strange = timetable_rows(spark, 3).withColumns({"route_id": F.lit("ferry"), "stop_id": F.lit(None).cast("string")})
+    assert all(abs(r["estimate"]) < 500 for r in ml.score_delays(training.load_model(store), strange).collect())

@@ -34,7 +34,7 @@ COORDINATES = BANDS * ROWS
 SAME_PERCENT = 85
 #: Sketch agreement from which a bucket's member joins its leader's family, and from
 #: which all its near-duplicates do so too (Jaccard distance obeys the triangle inequality).
-FAMILY, SETTLED = 0.45, 0.65
+FAMILY, SETTLED, TURNS = 0.45, 0.65, 3
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_500
 _ODD = np.array([0x9E3779B97F4A7C15 * k * 2 + 1 & (1 << 64) - 1 for k in range(1, 9)], dtype=np.uint64)
 
@@ -116,30 +116,40 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _families(classes: DataFrame) -> DataFrame:
-    """``(node, component)``: groups outside which no class has a near-duplicate."""
+    """``(node, component)``: groups outside which no class has a near-duplicate.
+
+    A bucket is done once all its members are in its leader's family.  Otherwise one
+    of those left out leads the next turn, and meets the members that could be close
+    to it.  In the last turn whoever is left joins the family unseen: families only
+    propose comparisons, so that loses no link.
+    """
     digests = classes.select("rep", "sketch")
     members = classes.select("rep", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("rep", "band"), F.col("rep").alias("lead"))).alias("first"), F.count("*").alias("n"))
+    leaders = shared.where("n > 1").select("band", "first.lead")
+    rows = (
+        members.join(leaders, "band")
+        .where("rep <> lead")
+        .join(digests, "rep")
+        .join(digests.select(F.col("rep").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead")
+    )
     edges = None
-    while True:
-        leaders = (
-            members.groupBy("band")
-            .agg(F.min(F.struct(F.xxhash64("rep", "band"), F.col("rep").alias("lead"))).alias("first"), F.count("*").alias("n"))
-            .where("n > 1")
-            .select("band", "first.lead")
-        )
-        held = (
-            members.join(leaders, "band")
+    for turn in range(1, TURNS + 1):
+        least = FAMILY if turn < TURNS else 0.0
+        held = rows.select("band", "rep", "sketch", "lead", _agreement("sketch", "lead_sketch").alias("alike")).checkpoint()
+        found = held.where(F.col("alike") >= least).select(F.col("lead").alias("a"), F.col("rep").alias("b")).distinct()
+        edges = found if edges is None else edges.union(found)
+        outside = held.where(F.col("alike") < least)
+        if outside.isEmpty():
+            break
+        next_leaders = outside.groupBy("band").agg(F.min_by(F.struct("rep", "sketch"), F.xxhash64("rep", "band")).alias("next"))
+        rows = (
+            held.where(F.col("alike") < SETTLED)
+            .select("band", "rep", "sketch")
+            .join(next_leaders.select("band", F.col("next.rep").alias("lead"), F.col("next.sketch").alias("lead_sketch")), "band")
             .where("rep <> lead")
-            .join(digests, "rep")
-            .join(digests.select(F.col("rep").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead")
-            .select("band", "rep", "lead", _agreement("sketch", "lead_sketch").alias("alike"))
-            .checkpoint()
         )
-        found = held.where(F.col("alike") >= FAMILY).select(F.col("lead").alias("a"), F.col("rep").alias("b"))
-        edges = found if edges is None else edges.union(found)
-        members = held.where(F.col("alike") < SETTLED).select("rep", "band")
-        if members.isEmpty():
-            return connected_components(edges)
+    return connected_components(edges)
 
 
 def linked_rows(ids: np.ndarray, sets: np.ndarray, at: np.ndarray) -> np.ndarray:

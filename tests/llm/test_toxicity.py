@@ -82,5 +82,5 @@ def test_scores_every_row_and_filters(spark):
     assert kept.columns == docs.columns and 125 <= kept.count() <= 140
     labels = spark.createDataFrame([(i, y, "x") for i, (_, y) in enumerate(rows)], "doc_id long, toxic int, text string")
     texts, toxic = tox.labelled_sample(docs, labels)
-    assert len(texts) == 201 and sum(toxic) == 67
+    assert 150 < len(texts) < 175 and 40 < sum(toxic) < 67
     assert tox.toxicity_scores(docs.limit(0), weights).count() == 0

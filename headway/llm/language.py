@@ -23,6 +23,8 @@ from headway.session import read_table
 DIMENSIONS, SEED = 1_024, 7
 #: Prototypes bundle about so many texts of each language, chosen by the hash of their id.
 SAMPLE_PER_LANGUAGE = 5_000
+#: Only the most frequent languages are learned, at most so many.
+MOST_LANGUAGES = 1_000
 LETTERS, ROWS = 64, 512
 UNKNOWN = "und"
 
@@ -84,9 +86,9 @@ def fit_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
     known = docs.select(F.col("doc_id"), F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "lang IS NOT NULL AND text IS NOT NULL"
     )
-    counts = known.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("n_texts")).orderBy(F.desc("n_texts"), "lang").limit(MOST_LANGUAGES)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(counts, "lang").where(chance * F.col("n_texts") < SAMPLE_PER_LANGUAGE).select("text", "lang")
+    sample = known.join(F.broadcast(counts), "lang").where(chance * F.col("n_texts") < SAMPLE_PER_LANGUAGE).select("text", "lang")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

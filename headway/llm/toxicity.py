@@ -26,8 +26,8 @@ from headway.session import read_table
 WINDOW, STRIDE = 32, 24
 WIDTH, HIDDEN, BUCKETS, RUN = 8, 8, 1 << 15, 4
 #: The network is fitted on at most so many labelled texts of each class, none longer than this.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1_500, 3_000, 4_000
-PASSES, LEAST_STEPS, BATCH, RATE, SEED = 5, 300, 64, 0.01, 11
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 2_000, 4_000, 4_000
+PASSES, LEAST_STEPS, BATCH, RATE, SEED = 4, 300, 64, 0.01, 11
 CHUNK = 2_048
 _MARK = np.uint64(0x9E3779B97F4A7C15)
 #: Words are made of ASCII letters and digits and of all characters beyond ASCII.
@@ -213,16 +213,19 @@ def score_texts(w: dict, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str | None], list[int]]:
-    """Texts and labels of a bounded, repeatable sample; rows without a label or text are left out."""
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
-    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(known, "doc_id")
+    """Texts and labels of a bounded, repeatable sample of labelled documents outside the held-out fifth.
+
+    The sample is drawn from the labels, so only its own texts leave the tasks;
+    labelled rows without a text, or with one too long for the sample, fall out.
+    """
+    known = labels.where("toxic IN (0, 1)").where(in_training()).select("doc_id", "toxic")
     by_chance = F.xxhash64("doc_id", F.lit(SEED))
-    sample = [
-        row
-        for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
-        for row in rows.where(F.col("toxic") == label).orderBy(by_chance, "text").limit(most).collect()
-    ]
-    return [row.text for row in sample], [int(row.toxic) for row in sample]
+    drawn = [known.where(F.col("toxic") == label).orderBy(by_chance).limit(most) for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
+    # At most TOXIC_SAMPLE + CLEAN_SAMPLE pairs of numbers.
+    chosen = F.broadcast(drawn[0].union(drawn[1]))
+    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(chosen, "doc_id").collect()
+    rows.sort(key=lambda row: (row.doc_id, row.text, row.toxic))
+    return [row.text for row in rows], [int(row.toxic) for row in rows]
 
 
 def toxicity_scores(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
@@ -258,8 +261,8 @@ def without_toxic(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
 
 def fitted_on(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
-    """Weights fitted on labelled documents outside the held-out fifth."""
-    return fit(*labelled_sample(docs.where(in_training()), labels))
+    """Weights fitted on a bounded sample of the labelled documents."""
+    return fit(*labelled_sample(docs, labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

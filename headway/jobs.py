@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import features as feat
-from headway.operators import network, predict, realtime, stats
+from headway.operators import network, predict, realtime, service, stats
 from headway.operators import model as model_ops
 from headway.operators import timetable as timetable_ops
 from headway.plans import features as feature_tables
@@ -36,6 +36,8 @@ from headway.streaming import ingest as streams
 
 # Reporting instant of the landed data set (UTC).
 AS_OF = "2026-04-01 00:00:00"
+# First and last service date of the landed feed.
+SERVICE_DATES = ("2026-03-02", "2026-03-31")
 FEATURE_DAYS = 30
 HISTORY_DAYS = 14
 # Instants of the earlier feature build that the merge job replays.
@@ -108,9 +110,7 @@ def ingest_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_realtime_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.latest_realtime_delay_from_feed(
-        realtime.distinct_positions(_table(spark, data_dir, "trip_feed"))
-    )
+    return realtime.latest_realtime_delay_from_feed(_table(spark, data_dir, "trip_feed"))
 
 
 # --- statistics and predictions -------------------------------------------------
@@ -352,11 +352,14 @@ def trip_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures are stored once; the feed is then read for their trips and stops only."""
+    store = _store(spark, "departure_board")
     reqs = api.accepted_requests(_requests(spark, data_dir), "departures")
     t = _timetable(spark, data_dir)
-    departures = network.scheduled_departures(reqs, t["stop_times"], t["trips"], t["routes"])
+    departures, _ = store.stage(network.scheduled_departures(reqs, t["stop_times"], t["trips"], t["routes"]))
     feed = _table(spark, data_dir, "trip_feed")
-    realtime_delays = realtime.latest_realtime_delay_from_feed(realtime.distinct_positions(feed))
+    shown = departures.select("trip_id", "stop_id").distinct()
+    realtime_delays, _ = store.stage(realtime.latest_realtime_delay_from_feed(feed, shown))
     predictions = predict.predict_delay(
         network.departure_prediction_requests(departures, realtime_delays),
         realtime.delay_observations(feed),
@@ -369,9 +372,7 @@ def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = api.accepted_requests(_requests(spark, data_dir), "live_delays")
     feed = _table(spark, data_dir, "trip_feed")
-    return network.live_delays(
-        reqs, realtime.flatten_trip_updates(feed), realtime.flatten_stop_time_updates(feed)
-    )
+    return network.live_delays(reqs, feed)
 
 
 def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +380,21 @@ def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.vehicles_in_bbox(reqs, realtime.latest_vehicle_positions(_positions(spark, data_dir)))
 
 
+# --- service quality --------------------------------------------------------------------
+
+
+def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned, run, cancelled and unreported trips for each landed service date and route."""
+    trips, calendar, exceptions = (_table(spark, data_dir, name) for name in ("trips_txt", "calendar_txt", "calendar_dates_txt"))
+    headers = realtime.flatten_trip_updates(_table(spark, data_dir, "trip_feed"), dedupe=False)
+    return service.service_coverage(trips, calendar, exceptions, headers, *SERVICE_DATES)
+
+
+def segment_delay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trips lose time: delay changes between neighbouring stops of each route."""
+    return service.segment_delay_changes(_observations(spark, data_dir), _timetable(spark, data_dir)["stop_times"])
+
+
 # --- model ------------------------------------------------------------------------------
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from headway.functions import geo
 from headway.functions.text import contains_like
 from headway.functions.timefn import SECONDS_PER_DAY, seconds_of_day, utc_midnight, utc_wall_clock
-from headway.operators.topk import first_rows, ranked
+from headway.operators.realtime import UPDATE_POSITION, flatten_trip_updates, trip_update_rows
+from headway.operators.topk import RANK_BIN, first_rows, ranked
+from headway.sources.requests import limit_of, within_limit
 
 STOP_COLUMNS = [
     "stop_id",
@@ -145,22 +147,27 @@ def page_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """One page of each request's matches, ordered by name (code points), then stop_id.
 
     ``requests`` are validated ``stops`` requests (``max_rows``, ``skip_rows``).
+    Each distinct search text is answered and ranked once; a request then reads
+    only the rank bins of its page.
     """
-    candidates = stop_candidates(requests, stops)
+    text = F.coalesce("q", F.lit(""))
+    searches = requests.select(text.alias("request_id"), text.alias("q")).distinct()
     matched = (
-        candidates.join(requests.select("request_id", "max_rows", "skip_rows"), "request_id")
+        stop_candidates(searches, stops)
+        .select("q", "stop_id")
         .join(stops.select(*STOP_COLUMNS), "stop_id")
         .filter(_matches(F.col("q")))
     )
     # Spark compares strings by UTF-8 bytes, which is code-point order.
-    w = Window.partitionBy("request_id").orderBy("name", "stop_id")
-    numbered = matched.withColumn("_n", F.row_number().over(w))
-    page = numbered.filter(
-        (F.col("_n") > F.col("skip_rows")) & (F.col("_n") <= F.col("skip_rows") + F.col("max_rows"))
-    )
-    return page.select(
-        "request_id", (F.col("_n") - F.col("skip_rows")).cast("int").alias("rank"), *STOP_COLUMNS
+    answers = ranked(matched, ["q"], [F.col("name"), F.col("stop_id")])
+    skip = F.col("skip_rows").cast("bigint")
+    pages = requests.select(
+        "request_id", text.alias("q"), skip.alias("_skip"), (skip + F.col("max_rows")).alias("_last")
+    ).withColumn(
+        "_bin", F.explode(F.sequence(F.floor(F.col("_skip") / RANK_BIN), F.floor((F.col("_last") - 1) / RANK_BIN)))
     )
+    page = pages.join(answers, ["q", "_bin"]).filter("_rank > _skip AND _rank <= _last")
+    return page.select("request_id", (F.col("_rank") - F.col("_skip")).cast("int").alias("rank"), *STOP_COLUMNS)
 
 
 def lookup_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
@@ -195,7 +202,9 @@ def nearby_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
         }
     )
     r = _with_ecef(
-        requests.select("request_id", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), "radius_m", "max_rows"),
+        requests.select(
+            "request_id", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), within_limit("nearby", "radius_m"), "max_rows"
+        ),
         "r_lat",
         "r_lon",
         "r_",
@@ -374,36 +383,32 @@ def departure_prediction_requests(departures: DataFrame, realtime_delays: DataFr
 
 # --- live delays -------------------------------------------------------------------------
 
-MAX_LIVE_WINDOW_S = 600
-MAX_LIVE_ROWS = 1000
-
-
-def live_delays(requests: DataFrame, headers: DataFrame, updates: DataFrame) -> DataFrame:
+def live_delays(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Newest stop-level delays within each request's window before the feed's latest update.
 
     The anchor (``snapshot_at``) is the greatest header ``recorded_at`` of
-    the whole log, taken before any filter.  Rows are ordered newest first,
+    the whole feed, taken before any filter.  Rows are ordered newest first,
     then by feed position; within the window this order is the same for
     every request, so rows are ranked once per filter key (all, route, stop,
     route and stop) and each request reads only its first ``max_rows``.
+
+    Feed rows outside the longest window a request may ask for are left out
+    before repeated deliveries are removed, so only the feed's end is shuffled.
     """
-    snapshot = headers.select(F.max("recorded_at")).scalar()
-    if snapshot is None:
-        return requests.limit(0).select(
-            "request_id",
-            F.lit(None).cast("int").alias("rank"),
-            F.lit(None).cast("timestamp").alias("snapshot_at"),
+    snap = flatten_trip_updates(feed, dedupe=False).select(F.max("recorded_at")).scalar()
+    longest = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(limit_of("live_delays", "window_len")))
+    rows = (
+        trip_update_rows(feed)
+        .filter(F.col("recorded_at") >= snap - longest)
+        .select(
+            *UPDATE_POSITION, "trip_id", "route_id", "stop_id", "stop_sequence",
+            "arrival_delay_seconds", "departure_delay_seconds",
+            F.coalesce("departure_delay_seconds", "arrival_delay_seconds").alias("delay_seconds"),
+            "arrival_time", "departure_time", "recorded_at",
         )
-    snap = F.lit(snapshot)
-    recent = headers.filter(
-        F.col("recorded_at") >= snap - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(MAX_LIVE_WINDOW_S))
-    ).select("poll_seq", "entity_idx", "trip_id", "route_id", "recorded_at")
-    rows = updates.join(recent, ["poll_seq", "entity_idx"]).select(
-        "poll_seq", "entity_idx", "update_idx", "trip_id", "route_id", "stop_id", "stop_sequence",
-        "arrival_delay_seconds", "departure_delay_seconds",
-        F.coalesce("departure_delay_seconds", "arrival_delay_seconds").alias("delay_seconds"),
-        "arrival_time", "departure_time", "recorded_at",
+        .dropDuplicates(UPDATE_POSITION)
     )
+    most = limit_of("live_delays", "max_rows")
     order = [
         F.col("recorded_at").desc(), F.col("poll_seq").desc(), F.col("entity_idx").desc(),
         F.col("update_idx").asc(),
@@ -412,8 +417,8 @@ def live_delays(requests: DataFrame, headers: DataFrame, updates: DataFrame) ->
         "request_id",
         F.col("route_id").alias("_route"),
         F.col("stop_id").alias("_stop"),
-        "max_rows",
-        (snap - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("window_len"))).alias("_since"),
+        within_limit("live_delays", "max_rows"),
+        (snap - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), within_limit("live_delays", "window_len"))).alias("_since"),
     )
     families = []
     for by_route, by_stop in ((False, False), (True, False), (False, True), (True, True)):
@@ -427,7 +432,7 @@ def live_delays(requests: DataFrame, headers: DataFrame, updates: DataFrame) ->
             (F.col("_route").isNotNull() if by_route else F.col("_route").isNull())
             & (F.col("_stop").isNotNull() if by_stop else F.col("_stop").isNull())
         ).drop(*[k for k in ("_route", "_stop") if k not in keys])
-        hits = first_rows(fam_reqs, ranked(fam_rows, keys, order, MAX_LIVE_ROWS), keys, "max_rows")
+        hits = first_rows(fam_reqs, ranked(fam_rows, keys, order, most), keys, "max_rows")
         families.append(hits.drop(*[k for k in ("_route", "_stop") if k in hits.columns]))
     hits = families[0]
     for f in families[1:]:
@@ -455,7 +460,6 @@ _NUM = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 # Box search grid: level L cells are BOX_BASE_DEG * 2**L degrees wide.
 BOX_BASE_DEG = 0.001
 BOX_LEVELS = 18
-MAX_VEHICLE_ROWS = 1000
 
 
 def parse_bbox(bbox: Column) -> Column:
@@ -486,21 +490,22 @@ def vehicles_in_bbox(requests: DataFrame, latest: DataFrame) -> DataFrame:
         "request_id",
         F.when(given("route_id"), F.col("route_id")).alias("_route"),
         F.when(given("bbox"), F.col("bbox")).alias("_bbox_text"),
-        "max_rows",
+        within_limit("vehicles", "max_rows"),
     ).withColumn("_box", parse_bbox(F.col("_bbox_text")))
     # A box that does not parse gives no rows.
     reqs = reqs.filter(F.col("_bbox_text").isNull() | F.col("_box").isNotNull())
     rows = latest.select(*VEHICLE_COLUMNS)
     order = [F.col("vehicle_id"), F.col("poll_seq"), F.col("entity_idx")]
+    most = limit_of("vehicles", "max_rows")
 
     no_box = reqs.filter(F.col("_box").isNull())
     plain = first_rows(
         no_box.filter(F.col("_route").isNull()).select("request_id", "max_rows"),
-        ranked(rows, [], order, MAX_VEHICLE_ROWS), [], "max_rows",
+        ranked(rows, [], order, most), [], "max_rows",
     )
     by_route = first_rows(
         no_box.filter(F.col("_route").isNotNull()).select("request_id", "_route", "max_rows"),
-        ranked(rows.filter(F.col("route_id").isNotNull()).withColumn("_route", F.col("route_id")), ["_route"], order, MAX_VEHICLE_ROWS),
+        ranked(rows.filter(F.col("route_id").isNotNull()).withColumn("_route", F.col("route_id")), ["_route"], order, most),
         ["_route"], "max_rows",
     ).drop("_route")
 

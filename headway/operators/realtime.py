@@ -240,9 +240,15 @@ def latest_realtime_delay(headers: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def latest_realtime_delay_from_feed(feed: DataFrame) -> DataFrame:
-    """``latest_realtime_delay`` computed straight from feed rows, without the join."""
+def latest_realtime_delay_from_feed(feed: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``latest_realtime_delay`` computed straight from feed rows, without the join.
+
+    Repeated deliveries do not change the result.  ``wanted(trip_id, stop_id)``
+    restricts it to those pairs before anything is aggregated.
+    """
     rows = trip_update_rows(feed).filter(F.col("stop_id").isNotNull())
+    if wanted is not None:
+        rows = rows.join(wanted, ["trip_id", "stop_id"], "left_semi")
     order = F.struct("recorded_at", *UPDATE_POSITION)
     return rows.groupBy("trip_id", "stop_id").agg(
         F.max_by(

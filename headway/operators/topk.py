@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 RANK_BIN = 100
 
 
-def ranked(rows: DataFrame, keys: list[str], order: list[Column], cap: int) -> DataFrame:
-    """Rows numbered 1.. within each key by ``order``; ranks above ``cap`` dropped."""
+def ranked(rows: DataFrame, keys: list[str], order: list[Column], cap: int | None = None) -> DataFrame:
+    """Rows numbered 1.. within each key by ``order``; no request may ask for ranks above ``cap``."""
     w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     numbered = rows.withColumn("_rank", F.row_number().over(w.orderBy(*order)))
-    return numbered.filter(F.col("_rank") <= cap).withColumn(
-        "_bin", F.floor((F.col("_rank") - 1) / RANK_BIN).cast("int")
-    )
+    if cap is not None:
+        numbered = numbered.filter(F.col("_rank") <= cap)
+    return numbered.withColumn("_bin", F.floor((F.col("_rank") - 1) / RANK_BIN).cast("int"))
 
 
 def first_rows(

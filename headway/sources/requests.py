@@ -98,6 +98,18 @@ def validate_api_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def limit_of(endpoint: str, param: str) -> int:
+    """The greatest value an endpoint accepts for a parameter."""
+    return BOUNDS[endpoint][param][1]
+
+
+def within_limit(endpoint: str, param: str) -> Column:
+    """The parameter itself; a value beyond the endpoint's limit raises an error."""
+    most = limit_of(endpoint, param)
+    error = F.raise_error(F.lit(f"{param} of {endpoint} requests must not exceed {most}"))
+    return F.when(F.col(param) > most, error).otherwise(F.col(param)).alias(param)
+
+
 def accepted_requests(requests: DataFrame, endpoint: str) -> DataFrame:
     """Requests of one endpoint that pass validation, with defaults filled in."""
     defaulted = with_defaults(requests.filter(F.col("endpoint") == endpoint))

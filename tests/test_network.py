@@ -2,11 +2,74 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import network
 
+FEED = (
+    "poll_seq long, fetched_at timestamp, entity_idx long, id string, trip_update struct<"
+    "trip:struct<trip_id:string,route_id:string,start_date:string,schedule_relationship:int>,vehicle:struct<id:string>,timestamp:long,"
+    "stop_time_update:array<struct<stop_id:string,stop_sequence:int,schedule_relationship:int,"
+    "arrival:struct<delay:int,time:long>,departure:struct<delay:int,time:long>>>>"
+)
+LIVE = "request_id long, route_id string, stop_id string, window_len int, max_rows int"
+
+
+def feed_row(poll, seconds, route, *stops):
+    """A made-up trip update recorded at ``seconds``, each stop late by its place in the list."""
+    updates = [(stop, i, None, (i, None), None) for i, stop in enumerate(stops)]
+    return (poll, dt.datetime(2031, 1, 1), 0, "e", (("T", route, "20310101", None), None, seconds, updates))
+
+
+def test_live_delays_within_the_window(spark):
+    feed = spark.createDataFrame(
+        [feed_row(3, 100_000, "R", "a", "b"), feed_row(3, 100_000, "R", "a", "b"), feed_row(2, 99_950, "Q", "a"), feed_row(1, 99_300, "Q", "a")], FEED
+    )
+    reqs = spark.createDataFrame(
+        [(1, None, None, 90, 10), (2, "Q", None, 600, 10), (3, None, "a", 10, 10), (4, None, None, 90, 1), (5, "R", "b", 90, 5), (6, "Z", None, 90, 5)], LIVE
+    )
+    rows = network.live_delays(reqs, feed).orderBy("request_id", "rank").collect()
+    assert [(r.request_id, r["rank"], r.route_id, r.stop_id, r.delay_seconds, r.n_returned) for r in rows] == [
+        (1, 1, "R", "a", 0, 3), (1, 2, "R", "b", 1, 3), (1, 3, "Q", "a", 0, 3),
+        (2, 1, "Q", "a", 0, 1), (3, 1, "R", "a", 0, 1), (4, 1, "R", "a", 0, 1), (5, 1, "R", "b", 1, 1),
+    ]
+    assert network.live_delays(reqs, feed.limit(0)).count() == 0
+
+
+def test_requests_beyond_the_limits_raise_an_error(spark):
+    live = spark.createDataFrame([(1, None, None, 601, 10)], LIVE)
+    with pytest.raises(Exception, match="window_len of live_delays requests must not exceed 600"):
+        network.live_delays(live, spark.createDataFrame([feed_row(1, 5, "R", "a")], FEED)).collect()
+    near = spark.createDataFrame([(1, 0.0, 0.0, 20_000, 5)], "request_id long, lat double, lon double, radius_m int, max_rows int")
+    with pytest.raises(Exception, match="radius_m"):
+        network.nearby_stops(near, stops(spark)).collect()
+
+
+def test_vehicles_in_boxes_of_any_size(spark):
+    latest = spark.createDataFrame(
+        [(1, 0, "v", None, "R", None, 10.0, 20.0, None, None, None, None, None), (1, 1, "w", None, None, None, None, None, None, None, None, None, None)],
+        "poll_seq long, entity_idx long, vehicle_id string, trip_id string, route_id string, recorded_at timestamp, lat double, lon double, "
+        "bearing double, speed double, status smallint, stop_sequence int, current_stop_id string",
+    )
+    reqs = spark.createDataFrame(
+        [(1, None, "0,0,1e12,20", 5), (2, None, "", 5), (3, "R", None, 5), (4, None, "0,0,1,1", 5), (5, None, "19.99,9.99,20.01,10.01", 5), (6, None, "x", 5)],
+        "request_id long, route_id string, bbox string, max_rows int",
+    )
+    found = sorted((r.request_id, r.vehicle_id) for r in network.vehicles_in_bbox(reqs, latest).collect())
+    assert found == [(1, "v"), (2, "v"), (2, "w"), (3, "v"), (5, "v")]
+
+
+def test_pages_of_searches(spark):
+    reqs = spark.createDataFrame(
+        [(1, None, 2, 0), (2, "", 2, 2), (3, "r", 5, 1), (4, "", 500, 2**31 - 1)], "request_id long, q string, max_rows int, skip_rows int"
+    )
+    rows = network.page_stops(reqs, stops(spark)).orderBy("request_id", "rank").collect()
+    assert [(r.request_id, r["rank"], r.name) for r in rows] == [(1, 1, "East"), (1, 2, "Far"), (2, 1, "North"), (3, 1, "North")]
+
+
 STOPS = (
     "stop_id string, code string, name string, description string, lat double, lon double, "
     "location_type smallint, parent_station string, platform_code string"

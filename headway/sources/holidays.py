@@ -4,24 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from headway.functions.documents import json_elements, json_text
 
 SOURCE = "nager.at"
 DEFAULT_REGION = "AU-QLD"
 NATIONAL = "AU"
 FALLBACK_NAME = "Public holiday"
 
-PAYLOAD_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("date", T.StringType()),
-            T.StructField("localName", T.StringType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("counties", T.ArrayType(T.StringType())),
-        ]
-    )
-)
-
 
 def iso_date(text) -> F.Column:
     """A valid ``yyyy-MM-dd`` calendar date, else NULL ('2026' and '2026-13-40' are NULL)."""
@@ -32,23 +22,22 @@ def holiday_scan(payloads: DataFrame, region: str = DEFAULT_REGION) -> DataFrame
     """Entries that apply nationally or to ``region`` and carry a valid date."""
     entries = payloads.select(
         "fetched_at",
-        F.posexplode(F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})).alias(
-            "entry_idx", "e"
-        ),
+        F.posexplode(json_elements(F.col("payload"))).alias("entry_idx", "e"),
     )
     e = F.col("e")
-    counties = e.getField("counties")
-    national = counties.isNull() | (F.size(counties) == 0)
-    applies = national | F.array_contains(counties, F.lit(region))
+    # A list reads as its JSON text here; a bare text is no list of regions, but not national either.
+    listed = json_text(e, "counties")
+    national = listed.isNull() | listed.isin("", "[]")
+    applies = national | F.array_contains(F.try_variant_get(e, "$.counties", "array<string>"), F.lit(region))
     name = F.coalesce(
-        F.nullif(e.getField("localName"), F.lit("")),
-        F.nullif(e.getField("name"), F.lit("")),
+        F.nullif(json_text(e, "localName"), F.lit("")),
+        F.nullif(json_text(e, "name"), F.lit("")),
         F.lit(FALLBACK_NAME),
     )
     return entries.filter(e.isNotNull() & F.coalesce(applies, F.lit(False))).select(
         "fetched_at",
         F.col("entry_idx").cast("int").alias("entry_idx"),
-        iso_date(e.getField("date")).alias("date"),
+        iso_date(json_text(e, "date")).alias("date"),
         name.alias("name"),
         F.when(national, F.lit(NATIONAL)).otherwise(F.lit(region)).alias("subdivision"),
         F.lit(SOURCE).alias("source"),

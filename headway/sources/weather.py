@@ -9,30 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from headway.functions.documents import json_elements, json_text
 from headway.functions.numeric import lenient_double
 
 SOURCE = "bom_IDQ60901"
 
-_READING = T.StructType(
-    [
-        T.StructField("aifstime_utc", T.StringType()),
-        T.StructField("air_temp", T.StringType()),
-        T.StructField("rain_trace", T.StringType()),
-        T.StructField("rel_hum", T.StringType()),
-        T.StructField("wind_spd_kmh", T.StringType()),
-    ]
-)
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "observations",
-            T.StructType([T.StructField("data", T.ArrayType(_READING))]),
-        )
-    ]
-)
-
 READING_COLUMNS = [
     "station_id",
     "observed_at",
@@ -58,22 +40,18 @@ def weather_scan(payloads: DataFrame) -> DataFrame:
     parsed = payloads.dropDuplicates(["station_id", "fetched_at"]).select(
         "station_id",
         "fetched_at",
-        F.posexplode(
-            F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-            .getField("observations")
-            .getField("data")
-        ).alias("element_idx", "r"),
+        F.posexplode(json_elements(F.col("payload"), ".observations.data")).alias("element_idx", "r"),
     )
     r = F.col("r")
     readings = parsed.select(
         "fetched_at",
         F.col("element_idx").cast("int").alias("element_idx"),
         "station_id",
-        observation_time(r.getField("aifstime_utc")).alias("observed_at"),
-        lenient_double(r.getField("air_temp")).alias("air_temp_c"),
-        lenient_double(r.getField("rain_trace")).alias("rainfall_mm"),
-        lenient_double(r.getField("rel_hum")).alias("humidity_pct"),
-        lenient_double(r.getField("wind_spd_kmh")).alias("wind_speed_kmh"),
+        observation_time(json_text(r, "aifstime_utc")).alias("observed_at"),
+        lenient_double(json_text(r, "air_temp")).alias("air_temp_c"),
+        lenient_double(json_text(r, "rain_trace")).alias("rainfall_mm"),
+        lenient_double(json_text(r, "rel_hum")).alias("humidity_pct"),
+        lenient_double(json_text(r, "wind_spd_kmh")).alias("wind_speed_kmh"),
         F.lit(SOURCE).alias("source"),
     )
     return readings.filter(F.col("observed_at").isNotNull())

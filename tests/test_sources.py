@@ -13,6 +13,22 @@ from headway.sources.weather import first_readings, weather_scan
 NOON = dt.datetime(2031, 7, 2, 12)
 
 
+GOOD = '{"observations": {"data": [{"aifstime_utc": "20310702113000"}]}}'
+
+
+@pytest.mark.parametrize("payload", [GOOD.replace('"', "'"), GOOD + " x", GOOD + "] x", GOOD + "} x", GOOD + ", " + GOOD])
+def test_texts_that_are_not_one_json_document(spark, payload):
+    frame = spark.createDataFrame([("30001", NOON, payload), ("30002", NOON, f" {GOOD}\n")], "station_id string, fetched_at timestamp, payload string")
+    assert [r["station_id"] for r in weather_scan(frame).collect()] == ["30002"]
+
+
+def test_elements_of_another_type_leave_the_others_alone(spark):
+    found = readings(spark, ["text", {"aifstime_utc": "20310702113000", "rel_hum": 40}, 7, None, [1]]).collect()
+    assert [(r["element_idx"], r["humidity_pct"]) for r in found] == [(1, 40.0)]
+    entries = [3, "text", {"date": "2031-03-03", "counties": "AU-VIC"}, {"date": "2031-03-04", "counties": []}, {"date": "2031-03-05", "counties": [None, "AU-QLD"]}]
+    assert [(r["entry_idx"], r["subdivision"]) for r in holidays(spark, entries).collect()] == [(3, "AU"), (4, "AU-QLD")]
+
+
 def readings(spark, *batches):
     """One payload for each batch of readings, fetched hour by hour at station 30001."""
     rows = [("30001", NOON + dt.timedelta(hours=i), json.dumps({"observations": {"data": b}})) for i, b in enumerate(batches)]

@@ -457,9 +457,10 @@ VEHICLE_COLUMNS = [
     "lat", "lon", "bearing", "speed", "status", "stop_sequence", "current_stop_id",
 ]
 _NUM = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
-# Box search grid: level L cells are BOX_BASE_DEG * 2**L degrees wide.
+# Box search grid: level L cells are BOX_BASE_DEG * 2**L degrees wide; a box is about BOX_SPAN cells wide.
 BOX_BASE_DEG = 0.001
 BOX_LEVELS = 18
+BOX_SPAN = 8
 
 
 def parse_bbox(bbox: Column) -> Column:
@@ -510,33 +511,42 @@ def vehicles_in_bbox(requests: DataFrame, latest: DataFrame) -> DataFrame:
     ).drop("_route")
 
     # Boxes: positions are indexed in lon/lat cells at every level; a request
-    # reads the cells covering its box at the level where it spans few cells.
-    # No position lies beyond the globe, so neither do the cells of a larger box.
+    # reads the cells covering its box at the level where it spans a few.  An inner
+    # cell holds nothing but matches, so its first rows are enough however many
+    # vehicles are there; only cells on the box's edge are read row by row.
+    # Larger boxes end beyond the globe, which leaves the globe to inner cells.
     edges = {"min_lon": F.greatest, "min_lat": F.greatest, "max_lon": F.least, "max_lat": F.least}
-    limits = {"min_lon": -180.0, "min_lat": -90.0, "max_lon": 180.0, "max_lat": 90.0}
+    limits = {"min_lon": -540.0, "min_lat": -540.0, "max_lon": 540.0, "max_lat": 540.0}
     clamped = F.struct(*[edge(F.col(f"_box.{name}"), F.lit(limits[name])).alias(name) for name, edge in edges.items()])
     boxed = reqs.filter(F.col("_box").isNotNull()).withColumn("_box", clamped).filter(
         "_box.min_lon <= _box.max_lon AND _box.min_lat <= _box.max_lat"
     )
     width = F.greatest(F.col("_box.max_lon") - F.col("_box.min_lon"), F.col("_box.max_lat") - F.col("_box.min_lat"), F.lit(BOX_BASE_DEG))
-    level = F.least(F.lit(BOX_LEVELS), F.greatest(F.lit(0), F.ceil(F.log2(width / BOX_BASE_DEG)))).cast("int")
+    level = F.least(F.lit(BOX_LEVELS), F.greatest(F.lit(0), F.ceil(F.log2(width / BOX_BASE_DEG / BOX_SPAN)))).cast("int")
     size = F.lit(BOX_BASE_DEG) * F.pow(F.lit(2.0), F.col("level"))
-    cells = boxed.withColumn("level", level).withColumn(
-        "cx", F.explode(F.sequence(F.floor(F.col("_box.min_lon") / size), F.floor(F.col("_box.max_lon") / size)))
-    ).withColumn(
-        "cy", F.explode(F.sequence(F.floor(F.col("_box.min_lat") / size), F.floor(F.col("_box.max_lat") / size)))
+    west, east, south, north = (F.floor(F.col(f"_box.{side}") / size) for side in ("min_lon", "max_lon", "min_lat", "max_lat"))
+    cell = ["level", "cx", "cy"]
+    cells = (
+        boxed.withColumn("level", level)
+        .withColumn("cx", F.explode(F.sequence(west, east)))
+        .withColumn("cy", F.explode(F.sequence(south, north)))
+        .withColumn("_inner", (F.col("cx") > west) & (F.col("cx") < east) & (F.col("cy") > south) & (F.col("cy") < north))
     )
-    p_size = F.lit(BOX_BASE_DEG) * F.pow(F.lit(2.0), F.col("level"))
     indexed = rows.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
         "level", F.explode(F.sequence(F.lit(0), F.lit(BOX_LEVELS)))
-    ).withColumns({"cx": F.floor(F.col("lon") / p_size), "cy": F.floor(F.col("lat") / p_size)})
-    inside = cells.join(indexed, ["level", "cx", "cy"]).filter(
+    ).withColumns({"cx": F.floor(F.col("lon") / size), "cy": F.floor(F.col("lat") / size)})
+    cols = ["request_id", *VEHICLE_COLUMNS]
+    any_route = F.col("_route").isNull()
+    inner = first_rows(cells.filter(any_route & F.col("_inner")), ranked(indexed, cell, order, most), cell, "max_rows")
+    of_route = indexed.withColumn("_route", F.col("route_id"))
+    read = cells.filter(any_route & ~F.col("_inner")).join(indexed, cell).select(*cols, "max_rows", "_box").unionByName(
+        cells.filter(~any_route).join(of_route, [*cell, "_route"]).select(*cols, "max_rows", "_box")
+    )
+    inside = read.filter(
         F.col("lon").between(F.col("_box.min_lon"), F.col("_box.max_lon"))
         & F.col("lat").between(F.col("_box.min_lat"), F.col("_box.max_lat"))
-        & (F.col("_route").isNull() | (F.col("route_id") == F.col("_route")))
-    )
+    ).drop("_box").unionByName(inner.select(*cols, "max_rows"))
     w = Window.partitionBy("request_id").orderBy(*order)
     in_box = inside.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.col("max_rows"))
 
-    cols = ["request_id", *VEHICLE_COLUMNS]
     return plain.select(*cols).unionByName(by_route.select(*cols)).unionByName(in_box.select(*cols))

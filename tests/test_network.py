@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,28 @@ def test_vehicles_in_boxes_of_any_size(spark):
     assert found == [(1, "v"), (2, "v"), (2, "w"), (3, "v"), (5, "v")]
 
 
+def test_boxes_hold_the_first_vehicles_of_a_crowd(spark):
+    # Made-up positions: most in one street, the others anywhere, every third one on route R.
+    rng = random.Random(5)
+    places = [(rng.gauss(10, 0.01), rng.gauss(20, 0.01)) if k % 4 else (rng.uniform(-90, 90), rng.uniform(-180, 180)) for k in range(400)]
+    latest = spark.createDataFrame(
+        [(1, k, f"v{k:03}", None, None if k % 3 else "R", None, lat, lon, None, None, None, None, None) for k, (lat, lon) in enumerate(places)],
+        "poll_seq long, entity_idx long, vehicle_id string, trip_id string, route_id string, recorded_at timestamp, lat double, lon double, "
+        "bearing double, speed double, status smallint, stop_sequence int, current_stop_id string",
+    )
+    boxes = [(-180, -90, 180, 90), (-1e9, -1e9, 1e9, 1e9), (19.99, 9.99, 20.02, 10.01), (15, 5, 25, 15), (20, -90, 20.001, 90), (places[0][1], places[0][0]) * 2]
+    asked = [(3 * n + m, route, box, rows) for n, box in enumerate(boxes) for m, (route, rows) in enumerate([(None, 7), (None, 200), ("R", 20)])]
+    reqs = spark.createDataFrame(
+        [(n, route, ",".join(map(str, box)), rows) for n, route, box, rows in asked], "request_id long, route_id string, bbox string, max_rows int"
+    )
+    expected = [
+        (n, f"v{k:03}")
+        for n, route, (west, south, east, north), rows in asked
+        for k in [k for k, (lat, lon) in enumerate(places) if west <= lon <= east and south <= lat <= north and not (route and k % 3)][:rows]
+    ]
+    assert sorted((r.request_id, r.vehicle_id) for r in network.vehicles_in_bbox(reqs, latest).collect()) == expected
+
+
 def test_pages_of_searches(spark):
     reqs = spark.createDataFrame(
         [(1, None, 2, 0), (2, "", 2, 2), (3, "r", 5, 1), (4, "", 500, 2**31 - 1)], "request_id long, q string, max_rows int, skip_rows int"

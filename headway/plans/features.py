@@ -49,15 +49,22 @@ def refresh_route_delay_stats(
     return store.read("route_delay_stats")
 
 
-def merge_training_features(store: TableStore, features: DataFrame) -> None:
-    """Merge a feature build: new keys inserted whole, existing keys refresh some columns."""
-    if not store.exists("training_features"):
-        store.append("training_features", features.select(*feat.FEATURE_COLUMNS), ["service_date"])
-        return
-    stored = store.read("training_features").select(*feat.FEATURE_COLUMNS)
-    touched = stored.join(features.select("service_date").distinct(), "service_date", "left_semi")
-    merged = upsert_columns(touched, features, feat.FEATURE_KEY, feat.REFRESHED_COLUMNS)
-    store.replace_partitions("training_features", merged, ["service_date"])
+def merge_training_features(store: TableStore, features: DataFrame) -> int:
+    """Merge a feature build: new keys inserted whole, existing keys refresh some columns.
+
+    The build is staged first, so that it is computed once.  Returns its number of rows.
+    """
+    staged, staging = store.stage(features.select(*feat.FEATURE_COLUMNS))
+    if store.exists("training_features"):
+        stored = store.read("training_features").select(*feat.FEATURE_COLUMNS)
+        touched = stored.join(staged.select("service_date").distinct(), "service_date", "left_semi")
+        merged = upsert_columns(touched, staged, feat.FEATURE_KEY, feat.REFRESHED_COLUMNS)
+        store.replace_partitions("training_features", merged, ["service_date"])
+    else:
+        store.append("training_features", staged, ["service_date"])
+    rows = staged.count()
+    store.drop_stage(staging)
+    return rows
 
 
 def refresh_features(
@@ -78,10 +85,7 @@ def refresh_features(
     store.replace("route_delay_stats", merged)
     stats_rows = stats.count()
     features = feat.build_training_features(observations, holidays, weather, as_of, days)
-    staged, staging = store.stage(features)
-    merge_training_features(store, staged)
-    feature_rows = staged.count()
-    store.drop_stage(staging)
+    feature_rows = merge_training_features(store, features)
     return store.spark.createDataFrame(
         [(stats_rows, feature_rows)], "route_stats_rows bigint, feature_rows bigint"
     )

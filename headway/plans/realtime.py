@@ -62,6 +62,12 @@ HEADER_SCHEMA = T.StructType(
 )
 
 
+def _hours_of(batch: DataFrame) -> F.Column:
+    """Keeps the read of a stored log to the hours that ``batch`` spans."""
+    low, high = batch.agg(F.min(HOUR), F.max(HOUR)).first()
+    return F.col(HOUR).between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint"))
+
+
 def merge_observations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge reduced observations: last position's values, first position's route."""
     s = stored.alias("s")
@@ -97,13 +103,11 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     observations a second time changes nothing, and stop updates that were stored
     before the failure are told by their own positions.
     """
-    headers = rt.flatten_trip_updates(feed).withColumn(HOUR, _hour())
-    stored_headers = store.read("trip_updates", HEADER_SCHEMA)
-    staged, staging = store.stage(
-        headers.join(stored_headers.select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti")
-    )
-    new_positions = staged.select(*rt.POSITION)
-    batch = rt.distinct_positions(feed).join(new_positions, rt.POSITION, "left_semi")
+    staged, staging = store.stage(rt.flatten_trip_updates(feed).withColumn(HOUR, _hour()))
+    hours = _hours_of(staged)
+    stored_headers = store.read("trip_updates", HEADER_SCHEMA).filter(hours)
+    headers = staged.join(stored_headers.select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti").select(*staged.columns)
+    batch = rt.distinct_positions(feed).join(headers.select(*rt.POSITION), rt.POSITION, "left_semi")
 
     reduced = rt.reduce_observations(rt.extract_delay_observations(batch, dedupe=False))
     stored = store.read("delay_observations", OBSERVATION_SCHEMA)
@@ -111,13 +115,13 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     store.replace_partitions("delay_observations", merge_observations(touched, reduced), ["service_date"])
 
     updates = rt.flatten_stop_time_updates(batch, dedupe=False).join(
-        staged.select(*rt.POSITION, HOUR), rt.POSITION
+        headers.select(*rt.POSITION, HOUR), rt.POSITION
     )
     if store.exists("stop_time_updates"):
-        known = store.read("stop_time_updates").select(*rt.POSITION, HOUR)
+        known = store.read("stop_time_updates").filter(hours).select(*rt.POSITION, HOUR)
         updates = updates.join(known, [*rt.POSITION, HOUR], "left_anti").select(*updates.columns)
     store.append("stop_time_updates", updates, [HOUR])
-    store.append("trip_updates", staged, [HOUR])
+    store.append("trip_updates", headers, [HOUR])
     store.drop_stage(staging)
 
 
@@ -129,7 +133,7 @@ def ingest_vehicle_feed(store: TableStore, feed: DataFrame) -> None:
     """Append positions not stored yet to the hour-partitioned positions log."""
     positions = rt.flatten_vehicle_positions(feed).withColumn(HOUR, _hour())
     if store.exists("vehicle_positions"):
-        stored = store.read("vehicle_positions").select(*rt.POSITION, HOUR)
+        stored = store.read("vehicle_positions").filter(_hours_of(positions)).select(*rt.POSITION, HOUR)
         positions = positions.join(stored, [*rt.POSITION, HOUR], "left_anti")
     store.append("vehicle_positions", positions, [HOUR])
 
@@ -137,42 +141,32 @@ def ingest_vehicle_feed(store: TableStore, feed: DataFrame) -> None:
 def prune_realtime(store: TableStore, as_of, hours: int = 6) -> DataFrame:
     """Drop log rows recorded before ``as_of - hours``; report what was removed.
 
-    Stop updates go with their header and are not counted in the total.
+    Whole hours before the cutoff's own go unread but for the count; only in that hour
+    are stop updates matched to their headers.  They are not counted in the total.
     Delay observations are kept.
     """
     spark = store.spark
     cutoff = instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
-    cutoff_value = spark.range(1).select(cutoff.alias("c")).first()["c"]
+    cutoff_value, hour = spark.range(1).select(cutoff.alias("c")).select("c", _hour("c")).first()
     cut = F.lit(cutoff_value)
-    counts = {}
-    for name in ("trip_updates", "vehicle_positions"):
-        if store.exists(name):
-            table = store.read(name)
-            counts[name] = table.filter(F.col("recorded_at") < cut).count()
-        else:
-            counts[name] = 0
+    up_to, since = F.col(HOUR) <= hour, F.col(HOUR) >= hour
+    logs = {name: store.read(name) for name in ("trip_updates", "vehicle_positions") if store.exists(name)}
+    counts = {name: log.filter(up_to & (F.col("recorded_at") < cut)).count() for name, log in logs.items()}
     stop_removed = 0
-    if store.exists("trip_updates") and store.exists("stop_time_updates"):
-        old = store.read("trip_updates").filter(F.col("recorded_at") < cut).select(*rt.POSITION, HOUR)
+    if "trip_updates" in logs and store.exists("stop_time_updates"):
+        old = logs["trip_updates"].filter((F.col(HOUR) == hour) & (F.col("recorded_at") < cut)).select(*rt.POSITION)
         updates = store.read("stop_time_updates")
-        stop_removed = updates.join(old, [*rt.POSITION, HOUR], "left_semi").count()
+        split = updates.filter(F.col(HOUR) == hour)
+        stop_removed = updates.filter(F.col(HOUR) < hour).count() + split.join(old, rt.POSITION, "left_semi").count()
         if stop_removed:
-            store.replace(
-                "stop_time_updates", updates.join(old, [*rt.POSITION, HOUR], "left_anti"), [HOUR]
-            )
-    for name in ("trip_updates", "vehicle_positions"):
+            kept = split.join(old, rt.POSITION, "left_anti").unionByName(updates.filter(F.col(HOUR) > hour))
+            store.replace("stop_time_updates", kept, [HOUR])
+    for name, log in logs.items():
         if counts[name]:
-            store.replace(name, store.read(name).filter(F.col("recorded_at") >= cut), [HOUR])
+            store.replace(name, log.filter(since & (F.col("recorded_at") >= cut)), [HOUR])
+    removed = [counts.get(name, 0) for name in ("trip_updates", "vehicle_positions")]
     return spark.createDataFrame(
-        [
-            (
-                cutoff_value,
-                counts["trip_updates"],
-                counts["vehicle_positions"],
-                stop_removed,
-                counts["trip_updates"] + counts["vehicle_positions"],
-            )
-        ],
+        [(cutoff_value, *removed, stop_removed, sum(removed))],
         "cutoff timestamp, trip_updates_removed bigint, vehicle_positions_removed bigint, "
         "stop_time_updates_removed bigint, removed_total bigint",
     )

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that jobs read, append to and rewrite.
 
-The store never overwrites a path that a running plan still reads: new
-content goes to a staging folder first and then replaces the table (or only
-the partitions it touches).  One writer per table is assumed.
+A table is a folder of versions.  A full rewrite goes to a version of its own,
+which readers find once a marker file says that it is complete; appends and
+partition rewrites change the newest version.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -12,20 +12,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from headway.session import delete_path, has_data_files
+from headway.session import create_file, delete_path, file_names, has_data_files
+
+FIRST, READY = "000000", "_ready-"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._replaced: dict[str, list[str]] = {}  # versions that this object wrote
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _version(self, name: str) -> str:
+        """The newest complete version of a table."""
+        ready = [f.removeprefix(READY) for f in file_names(self.spark, self.path(name)) if f.startswith(READY)]
+        return max(ready, default=FIRST)
+
+    def _current(self, name: str) -> str:
+        return f"{self.path(name)}/{self._version(name)}"
+
     def exists(self, name: str) -> bool:
         """True once the table holds data (an empty write leaves no data files)."""
-        return has_data_files(self.spark, self.path(name))
+        return has_data_files(self.spark, self._current(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The stored table, or an empty one of ``schema`` when it does not exist yet."""
@@ -33,7 +44,7 @@ class TableStore:
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            return reader.parquet(self.path(name))
+            return reader.parquet(self._current(name))
         if schema is None:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
@@ -53,7 +64,7 @@ class TableStore:
         writer = self._grouped(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self._current(name))
 
     def _stage(self, df: DataFrame, partition_by: list[str] | None) -> str:
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
@@ -72,17 +83,21 @@ class TableStore:
         delete_path(self.spark, staging)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df`` (which may read the table itself)."""
-        staging = self._stage(df, partition_by)
-        if has_data_files(self.spark, staging):
-            staged = self.spark.read.parquet(staging)
-        else:
-            staged = self.spark.createDataFrame([], df.schema)
-        writer = staged.write.mode("overwrite")
+        """Replace the whole table with ``df`` (which may read the table itself).
+
+        A failure on the way leaves the table as it was.  The version before stays for
+        plans that still read it; older ones go if this object wrote them.
+        """
+        version = f"{int(self._version(name)[: len(FIRST)]) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        writer = self._grouped(df, partition_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        delete_path(self.spark, staging)
+        writer.parquet(f"{self.path(name)}/{version}")
+        create_file(self.spark, f"{self.path(name)}/{READY}{version}")
+        written = self._replaced.setdefault(name, [])
+        written.append(version)
+        while len(written) > 2:
+            delete_path(self.spark, f"{self.path(name)}/{written.pop(0)}")
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df``; other partitions stay."""
@@ -98,6 +113,6 @@ class TableStore:
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .parquet(self._current(name))
         )
         delete_path(self.spark, staging)

@@ -65,6 +65,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a marker."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one data file (stops at the first one)."""
     jvm = spark.sparkContext._jvm

@@ -14,6 +14,9 @@ from headway.llm import decontaminate, language, near_dedup, packing, toxicity
 from headway.llm.folds import in_training
 from headway.session import new_run_dir, read_table
 
+#: Shingle overlap from which two documents teach a model the same text.
+SAME_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not read as toxic, by a network fitted on the labelled ones."""
@@ -27,7 +30,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; rows that share an id count as one document."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_dedup.near_duplicates(docs, SAME_PERCENT).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -15,7 +15,8 @@ blocks of bounded size, and each task returns a spanning set of its links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,16 +30,21 @@ from headway.llm.words import mix, text_slices, word_hashes
 from headway.session import read_table, shared_dir
 
 WORDS = 5
-BANDS, ROWS = 25, 5  # at similarity 0.85 a pair misses all bands once in two million
-COORDINATES = BANDS * ROWS
+#: Coordinates in a band, and one in how many pairs at the least similarity may miss all bands.
+ROWS, MISSED = 5, 2_000_000
 SAME_PERCENT = 85
-#: Sketch agreement from which a bucket's member joins its leader's family, and from
-#: which all its near-duplicates do so too (Jaccard distance obeys the triangle inequality).
-FAMILY, SETTLED, TURNS = 0.45, 0.65, 3
+#: Sketch agreement from which a bucket's member joins its leader's family, and how far
+#: agreements stray.
+FAMILY, STRAY, TURNS = 0.45, 0.05, 3
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_500
 _ODD = np.array([0x9E3779B97F4A7C15 * k * 2 + 1 & (1 << 64) - 1 for k in range(1, 9)], dtype=np.uint64)
 
 
+def band_count(same_percent: int) -> int:
+    """Bands that sets of this similarity need to meet in one of them: 25 at 85 percent, 37 at 80."""
+    return math.ceil(-math.log(MISSED) / math.log(1 - (min(same_percent, 99) / 100) ** ROWS))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, text by text, and the row offsets into them."""
     words, at = word_hashes(data, offsets)
@@ -61,7 +67,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.searchsorted(rows, np.arange(len(counts) + 1))
 
 
-def sketches(shingles: np.ndarray, at: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+def sketches(shingles: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """One row of ``size`` coordinates per set; a coordinate agrees as often as the sets overlap."""
     counts = np.diff(at)
     table = np.full((len(counts), size), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -81,29 +87,32 @@ def sketches(shingles: np.ndarray, at: np.ndarray, size: int = COORDINATES) -> n
     return table
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, data, offsets in text_slices(batch):
-            sets, at = shingle_sets(data, offsets)
-            sizes = np.diff(at)
-            table = sketches(sets, at)
-            total = lambda x: np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64)
-            first, second = total(mix(sets ^ _ODD[3])), total(mix(sets + _ODD[4]))
-            bands = mix((table.reshape(-1, BANDS, ROWS) * _ODD[:ROWS]).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-            digests = (mix(table) & np.uint64(0xFFFF)).astype(np.uint16)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array(sizes.astype(np.int64)),
-                    pa.array((first[at[1:]] - first[at[:-1]]).view(np.int64)),
-                    pa.array((second[at[1:]] - second[at[:-1]]).view(np.int64)),
-                    pa.array([row.tobytes() for row in digests], type=pa.binary()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))
-                    ),
-                ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
-            )
+def _sketcher(n_bands: int) -> Callable:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in text_slices(batch):
+                sets, at = shingle_sets(data, offsets)
+                sizes = np.diff(at)
+                table = sketches(sets, at, n_bands * ROWS)
+                total = lambda x: np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64)
+                first, second = total(mix(sets ^ _ODD[3])), total(mix(sets + _ODD[4]))
+                bands = mix((table.reshape(-1, n_bands, ROWS) * _ODD[:ROWS]).sum(axis=2) + np.arange(n_bands, dtype=np.uint64))
+                digests = (mix(table) & np.uint64(0xFFFF)).astype(np.uint16)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        pa.array(sizes.astype(np.int64)),
+                        pa.array((first[at[1:]] - first[at[:-1]]).view(np.int64)),
+                        pa.array((second[at[1:]] - second[at[:-1]]).view(np.int64)),
+                        pa.array([row.tobytes() for row in digests], type=pa.binary()),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * n_bands), pa.array(bands.reshape(-1).view(np.int64))
+                        ),
+                    ],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
+                )
+
+    return sketch
 
 
 @F.pandas_udf(DoubleType())
@@ -111,18 +120,21 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     """Share of coordinates in which two sketches agree."""
     if not len(left):
         return pd.Series([], dtype="float64")
-    table = [np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, COORDINATES) for x in (left, right)]
+    table = [np.frombuffer(b"".join(x), dtype=np.uint16).reshape(len(left), -1) for x in (left, right)]
     return pd.Series((table[0] == table[1]).mean(axis=1))
 
 
-def _families(classes: DataFrame) -> DataFrame:
+def _families(classes: DataFrame, same_percent: int) -> DataFrame:
     """``(node, component)``: groups outside which no class has a near-duplicate.
 
     A bucket is done once all its members are in its leader's family.  Otherwise one
     of those left out leads the next turn, and meets the members that could be close
     to it.  In the last turn whoever is left joins the family unseen: families only
-    propose comparisons, so that loses no link.
+    propose comparisons, so that loses no link.  A member near enough to its leader has
+    all its near-duplicates in the family too, as Jaccard distance obeys the triangle
+    inequality, and needs no further turn.
     """
+    settled = FAMILY + STRAY + (100 - same_percent) / 100
     digests = classes.select("rep", "sketch")
     members = classes.select("rep", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("rep", "band"), F.col("rep").alias("lead"))).alias("first"), F.count("*").alias("n"))
@@ -144,7 +156,7 @@ def _families(classes: DataFrame) -> DataFrame:
             break
         next_leaders = outside.groupBy("band").agg(F.min_by(F.struct("rep", "sketch"), F.xxhash64("rep", "band")).alias("next"))
         rows = (
-            held.where(F.col("alike") < SETTLED)
+            held.where(F.col("alike") < settled)
             .select("band", "rep", "sketch")
             .join(next_leaders.select("band", F.col("next.rep").alias("lead"), F.col("next.sketch").alias("lead_sketch")), "band")
             .where("rep <> lead")
@@ -152,7 +164,7 @@ def _families(classes: DataFrame) -> DataFrame:
     return connected_components(edges)
 
 
-def linked_rows(ids: np.ndarray, sets: np.ndarray, at: np.ndarray) -> np.ndarray:
+def linked_rows(ids: np.ndarray, sets: np.ndarray, at: np.ndarray, same_percent: int) -> np.ndarray:
     """The lowest id that each set reaches over links among these sets alone."""
     n, sizes = len(ids), np.diff(at)
     rows = np.repeat(np.arange(n), sizes)
@@ -167,7 +179,7 @@ def linked_rows(ids: np.ndarray, sets: np.ndarray, at: np.ndarray) -> np.ndarray
         present = np.zeros((n, 4096), dtype=np.float32)
         present[rows[span], column[span] - first] = 1
         common += present @ present.T
-    linked = 100 * common.astype(np.float64) >= SAME_PERCENT * (sizes[:, None] + sizes[None, :] - common.astype(np.float64))
+    linked = 100 * common.astype(np.float64) >= same_percent * (sizes[:, None] + sizes[None, :] - common.astype(np.float64))
     np.fill_diagonal(linked, True)
     label = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
     while True:
@@ -177,16 +189,16 @@ def linked_rows(ids: np.ndarray, sets: np.ndarray, at: np.ndarray) -> np.ndarray
         label = lower
 
 
-def _link_block(table: pa.Table) -> pa.Table:
+def _link_block(table: pa.Table, same_percent: int) -> pa.Table:
     batch = table.select(["doc_id", "text"]).combine_chunks().to_batches()[0]
     parts = [shingle_sets(data, offsets) for _, data, offsets in text_slices(batch)]
     ids = batch.column("doc_id").to_numpy()
     sizes = np.concatenate([np.diff(at) for _, at in parts])
     at = np.concatenate([[0], np.cumsum(sizes)])
-    return pa.table({"a": ids, "b": linked_rows(ids, np.concatenate([sets for sets, _ in parts]), at)})
+    return pa.table({"a": ids, "b": linked_rows(ids, np.concatenate([sets for sets, _ in parts]), at, same_percent)})
 
 
-def _links(docs: DataFrame, classes: DataFrame, families: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, same_percent: int) -> DataFrame:
     """Exact links ``(a, b)`` between classes, as spanning edges of each block pair."""
     sized = families.join(classes.select(F.col("rep").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(
@@ -205,17 +217,17 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame) -> DataFram
     return (
         docs.join(dealt, "doc_id")
         .groupBy("component", "low", "high")
-        .applyInArrow(_link_block, "a long, b long")
+        .applyInArrow(lambda table: _link_block(table, same_percent), "a long, b long")
         .where("a <> b")
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, same_percent: int = SAME_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased.  Two
     documents are linked when their distinct five-word shingles overlap by at
-    least 85 percent of the union; fewer than five words count as one shingle.
+    least ``same_percent`` of the union; fewer than five words count as one shingle.
     ``component_id`` is the lowest ``doc_id`` reachable over links and ``kept``
     marks the document that has it.
 
@@ -227,7 +239,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = docs.mapInArrow(
-        _sketch_batches, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
+        _sketcher(band_count(same_percent)), "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
     ).checkpoint()
     known = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["set_a", "set_b", "n_shingles"]
@@ -235,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = known.join(lowest, same)
     copies = named.where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     classes = named.where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "sketch", "bands").checkpoint()
-    links = _links(docs, classes, _families(classes))
+    links = _links(docs, classes, _families(classes, same_percent), same_percent)
     components = connected_components(links.union(copies))
     return (
         sketched.join(components, sketched["doc_id"] == components["node"], "left")

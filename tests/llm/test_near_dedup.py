@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from headway.llm.components import connected_components
 from headway.llm.near_dedup import near_duplicates, sketches
 
@@ -17,12 +18,12 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = [(i, shingles(t)) for i, t in rows]
     root = {i: i for i, _ in rows}
     changed = True
     links = [
-        (a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= 85 * len(x | y)
+        (a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= percent * len(x | y)
     ]
     while changed:
         changed = False
@@ -57,6 +58,20 @@ def test_matches_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_lower_similarity_links_more(spark):
+    """Texts of 104 made-up words; two changed words far apart leave 90 of 110 shingles, 82 percent, in common."""
+    rows = []
+    for group in range(30):
+        words = [f"g{group}w{k}" for k in range(104)]
+        rows += [" ".join(words), " ".join([*words[:30], "new", *words[31:70], "new", *words[71:]])]
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent, kept in ((80, 30), (85, 60)):
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, percent).collect()}
+        assert got == brute_force(rows, percent) and sum(x[2] for x in got.values()) == kept
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 30
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c")], "doc_id long, text string")
     got = sorted(tuple(r) for r in near_duplicates(docs.repartition(3)).collect() if r.doc_id)

@@ -1,10 +1,11 @@
 """Documents that contain benchmark questions, re-parameterised ones included.
 
-Texts are read as templates: numbers, units after numbers and capitalised names
-inside a sentence become typed placeholders.  Windows of ten template words are
-hash-joined between documents and benchmark.  A run of matching windows counts if
-the placeholders agree: one value in the question always stands for one value in
-the document, and the other way round.
+Texts are read in three ways: as their literal words, and as templates in which
+numbers, units after numbers and capitalised names become typed placeholders, once
+with names inside sentences only and once with those that begin a sentence too.
+Windows of ten words are hash-joined between documents and benchmark, each reading
+with its like.  A run of matching windows counts if the placeholders agree: one value
+in the question always stands for one value in the document.
 
 Documents pass a fixed-size bitmap of the benchmark's windows before anything is
 shuffled; the join after it is exact.
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from headway.llm.words import hashes_at, mix, text_slices, word_starts
 from headway.session import read_table
 
-WINDOW, SHORTEST, LITERALS = 10, 5, 0.5
+WINDOW, SHORTEST = 10, 5
+#: Least share of words in a template's window that are no placeholders: with capitals
+#: that begin a sentence counted as words, and without them.
+LITERALS, PLAIN = 0.5, 0.4
 #: Share of a question's windows that must match in one run.
 COVERAGE = 1 / 3
 BITMAP_BITS = 1 << 22
@@ -35,7 +39,7 @@ _WORDLIKE = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _DIGIT = np.array([48 <= c <= 57 for c in range(256)])
 _UPPER = np.array([65 <= c <= 90 for c in range(256)])
 _BREAK = np.array([chr(c) in '.!?:"\n' for c in range(256)])
-_SCHEMA = "id long, place int, key long, size int, slots array<long>"
+_SCHEMA = "id long, reading int, place int, key long, size int, slots array<long>"
 _NUMBER, _UNIT, _NAME = (np.uint64(k) for k in (0xA1, 0xB2, 0xC3))
 
 
@@ -48,11 +52,12 @@ def _hash_words(words: str) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words and of their template forms, whether each is a placeholder, and the row offsets.
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Hashes of words, their forms and placeholder marks in each reading, and the row offsets.
 
-    A point or comma between digits belongs to the number.  A capital counts as a
-    name unless it begins a sentence, a line or the text.
+    A point or comma between digits belongs to the number.  The first reading
+    has no placeholders; in the second a capital counts as a name unless it begins a
+    sentence, a line or the text; in the third it always does.
     """
     inside, digit = _WORDLIKE[data], _DIGIT[data]
     inside[1:-1] |= ((data[1:-1] == 46) | (data[1:-1] == 44)) & digit[:-2] & digit[2:]
@@ -69,27 +74,36 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     unit = np.zeros(len(words), dtype=bool)
     after = np.flatnonzero(number[:-1] & ~begins[1:-1]) + 1
     unit[after] = np.isin(words[after], _UNIT_HASHES)
-    name = upper & ~begins[:-1] & ~unit
-    forms = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
-    return words, forms, number | unit | name, at
+    readings = [(words, np.zeros(len(words), dtype=bool))]
+    for name in (upper & ~begins[:-1] & ~unit, upper & ~unit):
+        forms = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
+        readings.append((forms, number | unit | name))
+    return words, readings, at
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, size: int, wanted: Callable) -> Iterator[tuple]:
-    """``(row, place, key, slots)`` of the windows of ``size`` words whose key ``wanted`` accepts."""
-    words, forms, slot, at = template(data, offsets)
+    """``(row, reading, place, key, slots)`` of the windows of ``size`` words whose key ``wanted`` accepts."""
+    words, readings, at = template(data, offsets)
     count = len(words) - size + 1
     if count <= 0:
         return
     row = np.searchsorted(at, np.arange(len(words)), "right") - 1
-    key = np.zeros(count, dtype=np.uint64)
-    for k in range(size):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + forms[k : k + count]
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    literal = size - (filled[size:] - filled[:-size]) >= LITERALS * size
-    key = mix(key + np.uint64(size))
-    for i in np.flatnonzero(literal & (row[:count] == row[size - 1 :]) & wanted(key)):
-        span = slice(i, i + size)
-        yield int(row[i]), int(i - at[row[i]]), int(key[i : i + 1].view(np.int64)[0]), words[span][slot[span]].view(np.int64).tolist()
+    whole = row[:count] == row[size - 1 :]
+    for reading, (forms, slot) in enumerate(readings):
+        key = np.zeros(count, dtype=np.uint64)
+        for k in range(size):
+            key = key * np.uint64(0x9E3779B97F4A7C15) + forms[k : k + count]
+        key = mix(key + np.uint64(size + (WINDOW + 1) * reading))
+        filled = np.concatenate([[0], np.cumsum(slot)])
+        literal = size - (filled[size:] - filled[:-size])
+        if reading < 2:
+            telling = inner = literal >= LITERALS * size
+        else:
+            telling = inner & (literal >= PLAIN * size)
+        for i in np.flatnonzero(telling & whole & wanted(key)):
+            span = slice(i, i + size)
+            slots = words[span][slot[span]].view(np.int64).tolist()
+            yield int(row[i]), reading, int(i - at[row[i]]), int(key[i : i + 1].view(np.int64)[0]), slots
 
 
 def _windows_of(table: DataFrame, sizes: Callable, wanted: Callable) -> DataFrame:
@@ -100,9 +114,9 @@ def _windows_of(table: DataFrame, sizes: Callable, wanted: Callable) -> DataFram
             for part, data, offsets in text_slices(batch):
                 ids = part.column("id").to_pylist()
                 rows = [
-                    {"id": ids[row], "place": place, "key": key, "size": size, "slots": slots}
+                    {"id": ids[row], "reading": reading, "place": place, "key": key, "size": size, "slots": slots}
                     for size in sizes(data, offsets)
-                    for row, place, key, slots in _windows(data, offsets, size, wanted)
+                    for row, reading, place, key, slots in _windows(data, offsets, size, wanted)
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
@@ -110,7 +124,10 @@ def _windows_of(table: DataFrame, sizes: Callable, wanted: Callable) -> DataFram
 
 
 _ARROW = pa.schema(
-    [("id", pa.int64()), ("place", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("slots", pa.list_(pa.int64()))]
+    [
+        ("id", pa.int64()), ("reading", pa.int32()), ("place", pa.int32()),
+        ("key", pa.int64()), ("size", pa.int32()), ("slots", pa.list_(pa.int64())),
+    ]
 )
 
 
@@ -124,8 +141,9 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 for part, data, offsets in text_slices(batch.slice(row, 1)):
                     size = min(WINDOW, len(template(data, offsets)[0]))
-                    for _, place, key, slots in _windows(data, offsets, size, lambda k: True) if size >= SHORTEST else ():
-                        rows.append({"id": part.column("id")[0].as_py(), "place": place, "key": key, "size": size, "slots": slots})
+                    for _, reading, place, key, slots in _windows(data, offsets, size, lambda k: True) if size >= SHORTEST else ():
+                        item = part.column("id")[0].as_py()
+                        rows.append({"id": item, "reading": reading, "place": place, "key": key, "size": size, "slots": slots})
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
     return items.mapInArrow(cut, _SCHEMA)
@@ -147,12 +165,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, matched, coverage, exact``: a row for each question found in a document.
 
     ``matched`` windows of the question occur in one run of the document, which is
-    ``coverage`` of its windows, at least a third; ``exact`` tells that no
-    placeholder differs.  Documents without a question have no row.
+    ``coverage`` of its windows in the same reading, at least a third; the reading with
+    the highest coverage counts.  ``exact`` tells that no placeholder differs.
+    Documents without a question have no row.
 
     Whole texts are read.  Null and empty texts hold nothing; null ids are left
-    out; questions under five words, and windows that are mostly placeholders, are
-    too common to count.  Repeated rows give one result.  Other columns are ignored.
+    out; questions under five words, and template windows that are mostly placeholders,
+    are too common to count.  Repeated rows give one result.  Other columns are ignored.
     """
     questions = _question_windows(benchmark).persist()
     bits, sizes = _bitmap(questions)
@@ -163,26 +182,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
     found = _windows_of(texts, lambda *_: sizes, known).select(
-        F.col("id").alias("doc_id"), F.col("place").alias("at"), "key", "size", F.col("slots").alias("values")
+        F.col("id").alias("doc_id"), "reading", F.col("place").alias("at"), "key", "size", F.col("slots").alias("values")
     )
-    asked = questions.select(F.col("id").alias("item_id"), "place", "key", "size", "slots")
-    total = asked.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
+    asked = questions.select(F.col("id").alias("item_id"), "reading", "place", "key", "size", "slots")
+    total = asked.groupBy("item_id", "reading").agg(F.count_distinct("place").alias("windows"))
     runs = (
-        found.join(asked, ["key", "size"])
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
+        found.join(asked, ["key", "size", "reading"])
+        .groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("place")).alias("shift"))
         .agg(
             F.size(F.collect_set("place")).alias("matched"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("pairs"),
         )
     )
-    one_to_one = (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.values")) == F.size("pairs"))
+    agreed = F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
     return (
-        runs.where(one_to_one)
+        runs.where(agreed)
         .withColumn("exact", F.forall("pairs", lambda pair: pair["slots"] == pair["values"]))
+        .join(total, ["item_id", "reading"])
+        .withColumn("coverage", F.col("matched") / F.col("windows"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("matched", "exact")).alias("best"))
-        .join(total, "item_id")
-        .select("doc_id", "item_id", "best.matched", (F.col("best.matched") / F.col("windows")).alias("coverage"), "best.exact")
+        .agg(F.max(F.struct("coverage", "exact", "matched")).alias("best"))
+        .select("doc_id", "item_id", "best.matched", "best.coverage", "best.exact")
         .where(F.col("coverage") >= COVERAGE)
     )
 

@@ -37,3 +37,19 @@ def test_finds_copies_and_new_parameters(spark):
     assert found == {(10, 1): True, (11, 1): False, (13, 2): True, (14, 3): True}
     assert contaminated(frame.limit(0), benchmark).count() == 0
     assert contaminated(frame, benchmark.limit(0)).count() == 0
+
+
+def test_finds_names_that_begin_sentences_and_any_verbatim_copy(spark):
+    """Made-up questions: short sentences that begin with a name, and one of mostly numbers."""
+    short = "Tom has 5 apples. Tom gives 2 to Ann."
+    long = short + " Tom buys 9 more. Tom eats 1 of them. How many does Tom have?"
+    numbers = "Add 3 4 5 6 7 8 9 10 11 12 13 14"
+    renamed = lambda text: text.replace("Tom", "Sue").replace("Ann", "Bob").replace("5", "7").replace("2", "7")
+    docs = [
+        (1, "It rains. " + renamed(short)), (2, "It rains. " + renamed(long)), (3, "so " + numbers + " now"),
+        (4, QUESTIONS[1][1].upper()), (5, QUESTIONS[1][1].title()),
+        (6, "Sue has 7 apples. Kim gives 7 to Bob."), (7, "Add 4 3 6 5 8 7 10 9 12 11 14 13"),
+    ]
+    benchmark = spark.createDataFrame([(1, short), (2, long), (3, numbers), (4, QUESTIONS[1][1])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.exact for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(1, 1): False, (2, 1): False, (2, 2): False, (3, 3): True, (4, 4): True, (5, 4): True}

@@ -5,11 +5,13 @@ stands at either edge.  That choice looks at nothing outside the run, so equal
 passages give equal anchors wherever they stand, at most 57 characters apart.  A
 fingerprint lists a text's anchors in order, each as two hex digits for the step from
 the anchor before and four for its hash.  Two fingerprints are as alike as their
-anchors that match at one common shift.
+anchors that match in the same order, so words put in or left out in between cost
+only the anchors next to them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,8 +64,17 @@ def _anchors(mark: str) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.cumsum(table[:, 0])[first]
 
 
+def _longest_rise(places: np.ndarray) -> int:
+    """Length of the longest increasing subsequence."""
+    ends: list[int] = []
+    for place in places.tolist():
+        k = bisect_left(ends, place)
+        ends[k : k + 1] = [place]
+    return len(ends)
+
+
 def likeness(one: str, other: str) -> float:
-    """From 0 to 1: anchors that match at the most common shift, as a share of all distinct ones."""
+    """From 0 to 1: the most anchors that match in the same order, as a share of all distinct ones."""
     if one == other:
         return 1.0
     if not one or not other:
@@ -72,7 +83,7 @@ def likeness(one: str, other: str) -> float:
     _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     if not len(i):
         return 0.0
-    matched = int(np.unique(right_at[j] - left_at[i], return_counts=True)[1].max())
+    matched = _longest_rise(right_at[j][np.argsort(left_at[i])])
     return matched / (len(left) + len(right) - matched)
 
 

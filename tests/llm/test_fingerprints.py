@@ -35,6 +35,14 @@ def test_likeness_follows_shared_passages():
     assert len(mark("x" * 50_000)) < 400_000
 
 
+def test_words_put_in_at_several_places_keep_texts_alike():
+    text = made_up(6_000, 4)
+    longer = " inserted".join(text[k : k + 1_000] for k in range(0, 6_000, 1_000))
+    assert fp.likeness(fp.fingerprint(text), fp.fingerprint(longer)) > 0.8
+    turned = text[3_000:] + text[:3_000]
+    assert 0.25 < fp.likeness(fp.fingerprint(text), fp.fingerprint(turned)) < 0.5, "order matters"
+
+
 def test_table(spark):
     rows = [(1, "a" * 100, None, 5), (None, None, "", 5), (1, "b", "b", None)]
     table = spark.createDataFrame(rows, "doc_id long, one string, two string, extra int")

@@ -139,13 +139,8 @@ def _trust(scored: DataFrame, mean: float) -> float:
     return min(1.0, max(0.0, min(weights))) if len(weights) == 2 else 0.0
 
 
-def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
-    """Fit encoding and trees on the train rows, then pull the estimates towards their mean.
-
-    Squared error makes trees follow extreme delays.  A seeded fifth of the train rows is
-    kept from the trees and tells how much of their departure from the mean holds up; that
-    weight is the last stage of the model.
-    """
+def _fit_trees(train: DataFrame, trees: int) -> PipelineModel:
+    """Encoding and trees fitted on ``train``, which has ``_label``."""
     encoder = encoding_pipeline().fit(train)
     counts = _label_counts(encoder)
     pipeline = model_pipeline(trees)
@@ -155,10 +150,21 @@ def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
     for c in CATEGORICAL:
         statement = statement.replace(f"__LABELS_{CODES[c]}__", str(counts[c]))
     codes.setStatement(statement)
+    return pipeline.fit(train)
+
+
+def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
+    """Fit encoding and trees on all train rows, then pull the estimates towards their mean.
+
+    Squared error makes trees follow extreme delays.  Trees fitted without a seeded fifth
+    of the train rows tell on that fifth how much of their departure from the mean holds
+    up; that weight is the last stage of the model.
+    """
     folds = split_train_test(_as_training(train), TRUST_SHARE, SEED + 2)
-    fitted = pipeline.fit(folds.filter(~F.col("is_test")).drop("is_test"))
+    partial = _fit_trees(folds.filter(~F.col("is_test")).drop("is_test"), trees)
     mean = train.select(F.avg(F.col(TARGET).cast("double"))).first()[0]
-    weight = _trust(fitted.transform(folds.filter(F.col("is_test")).drop("is_test")), mean)
+    weight = _trust(partial.transform(folds.filter(F.col("is_test")).drop("is_test")), mean)
+    fitted = _fit_trees(_as_training(train), trees)
     pull = SQLTransformer(statement=f"SELECT *, {mean!r}D + {weight!r}D * (_raw_estimate - {mean!r}D) AS estimate FROM __THIS__")
     return PipelineModel(stages=[*fitted.stages, pull])
 

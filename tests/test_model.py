@@ -49,6 +49,18 @@ def test_extreme_delays_do_not_make_it_worse_than_the_mean(spark):
     assert model <= mean * 1.0001
 
 
+def test_trees_learn_from_every_train_row(spark):
+    """A made-up line has a few rows, all in the fifth that finds the weight of the trees."""
+    folds = ml.split_train_test(timetable_rows(spark, 1_500), ml.TRUST_SHARE, ml.SEED + 2)
+    rare = F.col("is_test") & (F.pmod(F.xxhash64("trip_id"), F.lit(60)) == 0)
+    rows = folds.withColumns({
+        "delay_seconds": F.when(rare, 600).otherwise(F.col("delay_seconds")).cast("int"),
+        "route_id": F.when(rare, "line-9").otherwise(F.col("route_id")),
+    }).drop("is_test").cache()
+    scored = ml.score_delays(ml.train_delay_model(rows, 25), rows.filter("route_id = 'line-9'"))
+    assert scored.agg(F.avg("estimate")).first()[0] > 350
+
+
 def test_split_does_not_depend_on_partitions(spark):
     rows = timetable_rows(spark, 2_000)
     chosen = [{r.trip_id for r in ml.split_train_test(rows.repartition(k)).filter("is_test").collect()} for k in (1, 5)]

@@ -56,6 +56,10 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
     at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     codes = np.where(points < 1 << 16, _letter_codes()[points & 0xFFFF], 27 + points.astype(np.int64) % 37)
+    far = points >= 1 << 16
+    if far.any():
+        others = [c for c in np.unique(points[far]).tolist() if not chr(c).isalpha()]
+        codes[far & np.isin(points, others)] = 0
     left, right = np.zeros_like(codes), np.zeros_like(codes)
     left[1:], right[:-1] = codes[:-1], codes[1:]
     filled = at[:-1] < at[1:]

@@ -48,3 +48,10 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 600
     assert lang.fit_prototypes(docs.limit(0)) == {}
     assert lang.languages(docs.limit(3), {}).first().lang_pred == "und"
+
+
+def test_emoji_are_no_letters_but_rare_scripts_are():
+    texts = ["😀🎉 😀", "𐐀𐐁"]
+    data = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
+    vectors = lang.text_vectors(data, np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    assert vectors.any(axis=1).tolist() == [False, True]

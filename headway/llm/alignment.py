@@ -191,8 +191,8 @@ def byte_ranges(text: str, length: int) -> Iterator[tuple[str, int, int]]:
 
 _FRAGMENT = {
     "exact": pa.bool_(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "cut": pa.bool_(),
-    "head_a": pa.large_string(), "head_b": pa.large_string(), "closed": pa.large_string(), "tail_a": pa.large_string(),
-    "tail_b": pa.large_string(), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
+    "head_a": pa.string(), "head_b": pa.string(), "closed": pa.string(), "tail_a": pa.string(),
+    "tail_b": pa.string(), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
 }
 _PIECE_SQL = "row long, doc_id long, part long, text string, skip long, take long"
 _FRAGMENT_SQL = (
@@ -244,7 +244,7 @@ def aligned(docs: DataFrame, byte_json: bytes, piece_model: bytes, range_bytes:
     null or empty, or that B does not give back byte by byte, have no tokens.  Rows with
     equal ids stay apart; other columns are ignored.
     """
-    whole = _schema(n_a=pa.int64(), n_b=pa.int64(), n_groups=pa.int64(), groups=pa.large_string(), pairs=pa.list_(pa.int64()), times=pa.list_(pa.int64()))
+    whole = _schema(n_a=pa.int64(), n_b=pa.int64(), n_groups=pa.int64(), groups=pa.string(), pairs=pa.list_(pa.int64()), times=pa.list_(pa.int64()))
     partial = _schema(part=pa.int64(), **_FRAGMENT)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +257,7 @@ def aligned(docs: DataFrame, byte_json: bytes, piece_model: bytes, range_bytes:
                 for part, (text, skip, take) in enumerate(byte_ranges(f" {row['text']}", range_bytes)):
                     yield {**row, "part": part, "text": text, "skip": skip, "take": take}, len(text)
 
-        return _batches(pieces(), _schema(part=pa.int64(), text=pa.large_string(), skip=pa.int64(), take=pa.int64()))
+        return _batches(pieces(), _schema(part=pa.int64(), text=pa.string(), skip=pa.int64(), take=pa.int64()))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_json, piece_model)

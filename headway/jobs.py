@@ -19,6 +19,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators import backtest, forecast
 from headway.operators import features as feat
 from headway.operators import network, predict, realtime, service, stats
 from headway.operators import model as model_ops
@@ -36,6 +37,8 @@ from headway.streaming import ingest as streams
 
 # Reporting instant of the landed data set (UTC).
 AS_OF = "2026-04-01 00:00:00"
+# The service day that follows it.
+FORECAST_DATE = "2026-04-01"
 # First and last service date of the landed feed.
 SERVICE_DATES = ("2026-03-02", "2026-03-31")
 FEATURE_DAYS = 30
@@ -137,6 +140,20 @@ def answer_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.predict_delay(reqs, _observations(spark, data_dir), AS_OF)
 
 
+def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off daily predictions would have been, by day and method."""
+    versions, _ = _store(spark, "backtest_predictions").stage(backtest.observation_versions(_table(spark, data_dir, "trip_feed")))
+    return backtest.backtest_predictions(versions)
+
+
+def forecast_service_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted delay of every departure of the coming service day."""
+    tables = _timetable(spark, data_dir)
+    services = forecast.services_on(tables["calendar"], tables["calendar_dates"], FORECAST_DATE)
+    departures = forecast.planned_departures(tables["trips"], tables["stop_times"], services, FORECAST_DATE)
+    return forecast.forecast_departures(departures, _observations(spark, data_dir), AS_OF)
+
+
 def refresh_route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weekly route-statistics refreshes, each over the feed landed by then."""
     store = _store(spark, "refresh_route_delay_stats")
@@ -422,10 +439,14 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees' own estimates for the test rows; no rows when there is nothing to learn from."""
     store = _store(spark, "train_delay_model")
     staged, _ = store.stage(model_ops.split_train_test(_training_rows(spark, data_dir)))
-    model = model_ops.train_delay_model(staged.filter(~F.col("is_test")))
-    scored = model_ops.score_delays(model, staged.filter(F.col("is_test")))
+    train, test = staged.filter(~F.col("is_test")), staged.filter(F.col("is_test"))
+    if train.isEmpty():
+        scored = test.limit(0).withColumn("estimate", F.lit(0.0))
+    else:
+        scored = model_ops.score_delays(model_ops.train_delay_model(train), test, "tree_estimate")
     return scored.select("trip_id", "stop_id", "service_date", "delay_seconds", "estimate")
 
 
@@ -436,7 +457,10 @@ def _model_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def _published_model(spark: SparkSession, data_dir: str):
-    """The published model; it is trained first only when there is none."""
+    """The published model, or None; it is trained first only when there is none.
+
+    Too few training rows give no model.
+    """
     store = _model_store(spark, data_dir)
     model = training.load_model(store)
     if model is None:
@@ -450,23 +474,27 @@ def retrain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _published_model(spark, data_dir)
-    return model_ops.score_delays(model, _predict_requests(spark, data_dir)).select(
-        "request_id", "estimate"
-    )
+    """The published model's estimate for each predict request; no rows without a model."""
+    model, requests = _published_model(spark, data_dir), _predict_requests(spark, data_dir)
+    if model is None:
+        return requests.limit(0).select("request_id", F.lit(0.0).alias("estimate"))
+    return model_ops.score_delays(model, requests).select("request_id", "estimate")
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the published model and score the requests with it.
 
     Returns the stored metrics with ``reloaded`` (the published model loads)
-    and ``scored_rows`` (requests the reloaded model scored).
+    and ``scored_rows`` (requests the reloaded model scored).  Without a model
+    the metrics are null and ``reloaded`` is false.
     """
     model, store = _published_model(spark, data_dir), _model_store(spark, data_dir)
-    scored = 0 if model is None else model_ops.score_delays(model, _predict_requests(spark, data_dir)).count()
-    return store.read(training.METRICS).drop("model_path").withColumns(
-        {"reloaded": F.lit(model is not None), "scored_rows": F.lit(scored).cast("bigint")}
-    )
+    if model is None:
+        metrics, scored = spark.createDataFrame([{}], training.METRICS_SCHEMA), 0
+    else:
+        metrics = store.read(training.METRICS).drop("model_path")
+        scored = model_ops.score_delays(model, _predict_requests(spark, data_dir)).count()
+    return metrics.withColumns({"reloaded": F.lit(model is not None), "scored_rows": F.lit(scored).cast("bigint")})
 
 
 def answer_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,97 +83,58 @@ def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return rows.withColumn("is_test", u < test_share)
 
 
-# Share of the train rows that decides how far the trees' estimates are trusted.
-TRUST_SHARE = 0.2
-
-
-def model_pipeline(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNING_RATE, seed: int = SEED) -> Pipeline:
-    """Encoding, feature vector and boosted regression trees (squared error)."""
-    indexers = _indexers()
-    codes = SQLTransformer(
-        statement="SELECT *, "
-        + ", ".join(
-            f"CAST(CASE WHEN _{CODES[c]}_idx = __LABELS_{CODES[c]}__ THEN -1 ELSE _{CODES[c]}_idx END AS DOUBLE) AS {CODES[c]}_f"
-            for c in CATEGORICAL
-        )
-        + " FROM __THIS__"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{CODES[c]}_f" for c in CATEGORICAL] + ["hour_f", "weekday_f"],
-        outputCol="features",
-        handleInvalid="keep",
-    )
-    numbers = SQLTransformer(
-        statement="SELECT *, CAST(hour_of_day AS DOUBLE) AS hour_f, CAST(day_of_week AS DOUBLE) AS weekday_f FROM __THIS__"
-    )
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="_label",
-        predictionCol="_raw_estimate",
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        lossType="squared",
-        seed=seed,
-        maxBins=64,
-    )
-    return Pipeline(stages=[*indexers, codes, numbers, assembler, gbt])
+# Delays between these shares of the train rows are ordinary.
+USUAL = (0.1, 0.9)
 
 
-def _as_training(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_label", F.col(TARGET).cast("double"))
+def _trees(label_counts: dict[str, int], trees: int, depth: int, rate: float, seed: int) -> list:
+    """Stages from indexed categories to the trees' estimate (squared error)."""
+    codes = ", ".join(
+        f"CAST(IF(_{code}_idx = {label_counts[name]}, -1, _{code}_idx) AS DOUBLE) AS {code}_f" for name, code in CODES.items()
+    )
+    numbers = "CAST(hour_of_day AS DOUBLE) AS hour_f, CAST(day_of_week AS DOUBLE) AS weekday_f"
+    return [
+        SQLTransformer(statement=f"SELECT *, {codes}, {numbers} FROM __THIS__"),
+        VectorAssembler(inputCols=[*(f"{code}_f" for code in CODES.values()), "hour_f", "weekday_f"], outputCol="features", handleInvalid="keep"),
+        GBTRegressor(
+            featuresCol="features", labelCol="_label", predictionCol="tree_estimate", maxIter=trees, maxDepth=depth,
+            stepSize=rate, lossType="squared", seed=seed, maxBins=64,
+        ),
+    ]
 
 
-def _trust(scored: DataFrame, mean: float) -> float:
-    """Weight from 0 to 1 for the trees' estimates against the mean.
+def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
+    """Fit encoding and boosted trees on all train rows.
 
-    It is the least-squares weight on each half of the rows, the smaller of the two:
-    a weight that one extreme delay suggests finds no support in the other half.
+    The model gives two columns.  ``tree_estimate`` is what the trees say: squared error
+    makes them follow extreme delays, so that a single row can send the estimates of its
+    route and stop off by hours.  ``estimate`` keeps what the trees tell of ordinary rows:
+    no estimate departs further from their middle than ordinary delays differ, and
+    departures still average out over the train rows.
     """
-    half = F.pmod(F.xxhash64(F.lit(SEED + 1), "trip_id", "stop_id", "service_date"), F.lit(2))
-    raised = F.col("_raw_estimate") - F.lit(mean)
-    sums = scored.groupBy(half.alias("half")).agg(
-        F.sum(raised * (F.col("_label") - F.lit(mean))).alias("common"), F.sum(raised * raised).alias("own")
-    )
-    weights = [r["common"] / r["own"] if r["own"] else 0.0 for r in sums.collect()]
-    return min(1.0, max(0.0, min(weights))) if len(weights) == 2 else 0.0
+    labelled = train.withColumn("_label", F.col(TARGET).cast("double"))
+    encoder = encoding_pipeline().fit(train)
+    fitted = Pipeline(stages=[*encoder.stages, *_trees(_label_counts(encoder), trees, DEPTH, LEARNING_RATE, SEED)]).fit(labelled)
+    scored = fitted.transform(labelled).select("_label", "tree_estimate")
+    mean, (low, high), middle = scored.agg(
+        F.avg("_label"), F.percentile_approx("_label", list(USUAL)), F.percentile_approx("tree_estimate", 0.5)
+    ).first()
+    departure = f"least(greatest(tree_estimate - {middle!r}D, {low - high!r}D), {high - low!r}D)"
+    surplus = scored.agg(F.avg(F.expr(departure))).first()[0]
+    return PipelineModel(stages=[*fitted.stages, SQLTransformer(statement=f"SELECT *, {mean - surplus!r}D + {departure} AS estimate FROM __THIS__")])
 
 
-def _fit_trees(train: DataFrame, trees: int) -> PipelineModel:
-    """Encoding and trees fitted on ``train``, which has ``_label``."""
-    encoder = encoding_pipeline().fit(train)
-    counts = _label_counts(encoder)
-    pipeline = model_pipeline(trees)
-    stages = pipeline.getStages()
-    codes = stages[len(CATEGORICAL)]
-    statement = codes.getStatement()
-    for c in CATEGORICAL:
-        statement = statement.replace(f"__LABELS_{CODES[c]}__", str(counts[c]))
-    codes.setStatement(statement)
-    return pipeline.fit(train)
+def constant_model(model: PipelineModel, value: float) -> PipelineModel:
+    """The model with ``value`` as every row's ``estimate``."""
+    return PipelineModel(stages=[*model.stages[:-1], SQLTransformer(statement=f"SELECT *, {value!r}D AS estimate FROM __THIS__")])
 
 
-def train_delay_model(train: DataFrame, trees: int = TREES) -> PipelineModel:
-    """Fit encoding and trees on all train rows, then pull the estimates towards their mean.
+def score_delays(model: PipelineModel, rows: DataFrame, column: str = "estimate") -> DataFrame:
+    """Rows with the model's ``estimate`` (unseen categories score as code -1).
 
-    Squared error makes trees follow extreme delays.  Trees fitted without a seeded fifth
-    of the train rows tell on that fifth how much of their departure from the mean holds
-    up; that weight is the last stage of the model.
+    ``column`` may name ``tree_estimate`` to get what the trees say instead.
     """
-    folds = split_train_test(_as_training(train), TRUST_SHARE, SEED + 2)
-    partial = _fit_trees(folds.filter(~F.col("is_test")).drop("is_test"), trees)
-    mean = train.select(F.avg(F.col(TARGET).cast("double"))).first()[0]
-    weight = _trust(partial.transform(folds.filter(F.col("is_test")).drop("is_test")), mean)
-    fitted = _fit_trees(_as_training(train), trees)
-    pull = SQLTransformer(statement=f"SELECT *, {mean!r}D + {weight!r}D * (_raw_estimate - {mean!r}D) AS estimate FROM __THIS__")
-    return PipelineModel(stages=[*fitted.stages, pull])
-
-
-def score_delays(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with the model's ``estimate`` (unseen categories score as code -1)."""
-    scored = model.transform(rows)
-    keep = [c for c in rows.columns] + ["estimate"]
-    return scored.select(*keep)
+    return model.transform(rows).select(*rows.columns, F.col(column).alias("estimate"))
 
 
 def rmse(scored: DataFrame) -> F.Column:

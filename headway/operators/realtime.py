@@ -83,20 +83,22 @@ def flatten_stop_time_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame
     )
 
 
-def trip_update_rows(feed: DataFrame) -> DataFrame:
-    """Stop updates with their header columns, read in one pass without a join.
+def trip_update_rows(feed: DataFrame, *more: str) -> DataFrame:
+    """Stop updates with their header columns and ``more`` of the feed's, read in one pass without a join.
 
     Header and updates come from the same feed row, so joining the two logs
     back together would only add a shuffle.
     """
     exploded = feed.filter(_tu().isNotNull()).select(
         *POSITION,
+        *more,
         *_header_columns(),
         F.posexplode(_tu().getField("stop_time_update")).alias("update_idx", "u"),
     )
     header = ["trip_id", "route_id", "vehicle_id", "recorded_at", "start_date"]
     return exploded.select(
         *POSITION,
+        *more,
         F.col("update_idx").cast("int").alias("update_idx"),
         *header,
         F.col("schedule_relationship").alias("trip_schedule_relationship"),
@@ -104,13 +106,14 @@ def trip_update_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def extract_delay_observations(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def extract_delay_observations(feed: DataFrame, *more: str, dedupe: bool = True) -> DataFrame:
     """Candidate observations: stop updates with a delay, stop, route and start date.
 
     The delay prefers arrival over departure.  Cancelled or skipped stops with
     a delay are kept.  Hour and weekday are those of the update time in UTC.
+    ``more`` names columns of the feed to keep.
     """
-    rows = trip_update_rows(distinct_positions(feed) if dedupe else feed)
+    rows = trip_update_rows(distinct_positions(feed) if dedupe else feed, *more)
     delay = F.coalesce("arrival_delay_seconds", "departure_delay_seconds")
     return rows.filter(
         delay.isNotNull()
@@ -119,6 +122,7 @@ def extract_delay_observations(feed: DataFrame, dedupe: bool = True) -> DataFram
         & F.col("start_date").isNotNull()
     ).select(
         *UPDATE_POSITION,
+        *more,
         "route_id",
         "trip_id",
         "stop_id",

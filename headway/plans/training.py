@@ -26,10 +26,21 @@ METRICS_SCHEMA = (
 )
 
 
+def _errors(scored: DataFrame, mean: float) -> dict[bool, tuple[int, float, float]]:
+    """Per split: rows, RMSE of the estimates, and RMSE of always saying ``mean``."""
+    constant = F.sqrt(F.avg(F.pow(F.col(ml.TARGET) - mean, 2)))
+    found = scored.groupBy("is_test").agg(F.count("*").alias("n"), ml.rmse(scored).alias("rmse"), constant.alias("mean_rmse"))
+    return {r["is_test"]: (r["n"], r["rmse"], r["mean_rmse"]) for r in found.collect()}
+
+
 def retrain_delay_model(
     store: TableStore, training_rows: DataFrame, as_of, trees: int = ml.TREES
 ) -> DataFrame:
-    """Split, fit, evaluate and publish; under 200 rows report 'skipped' and keep the old model."""
+    """Split, fit, evaluate and publish; under 200 rows report 'skipped' and keep the old model.
+
+    A model whose estimates do worse on the test rows than the train rows' mean delay is
+    published with that mean as its estimate.
+    """
     spark = store.spark
     staged, staging = store.stage(ml.split_train_test(training_rows))
     n_total = staged.count()
@@ -38,12 +49,16 @@ def retrain_delay_model(
         return spark.createDataFrame(
             [("skipped", n_total, None, None, None, None, None, None, None, None)], METRICS_SCHEMA
         )
-    model = ml.train_delay_model(staged.filter(~F.col("is_test")), trees)
-    scored = ml.score_delays(model, staged)
-    summary = scored.groupBy("is_test").agg(F.count("*").alias("n"), ml.rmse(scored).alias("rmse"))
-    by_split = {r["is_test"]: (r["n"], r["rmse"]) for r in summary.collect()}
-    n_train, train_rmse = by_split.get(False, (0, None))
-    n_test, test_rmse = by_split.get(True, (0, None))
+    train = staged.filter(~F.col("is_test"))
+    model = ml.train_delay_model(train, trees)
+    mean = train.agg(F.avg(ml.TARGET)).first()[0]
+    by_split = _errors(ml.score_delays(model, staged), mean)
+    n_test, test_rmse, mean_rmse = by_split.get(True, (0, None, None))
+    if n_test and test_rmse > mean_rmse:
+        model = ml.constant_model(model, mean)
+        by_split = _errors(ml.score_delays(model, staged), mean)
+        test_rmse = by_split[True][1]
+    n_train, train_rmse, _ = by_split.get(False, (0, None, None))
     stamp = spark.range(1).select(
         instant(as_of).alias("t"),
         F.date_format(instant(as_of), "yyyyMMdd'T'HHmmss'Z'").alias("v"),

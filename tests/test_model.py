@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from headway import jobs
 from headway.operators import model as ml
 from headway.plans import training
 from headway.plans.store import TableStore
+from headway.session import new_run_dir
 
 NOW = "2031-07-02 12:00:00"
 
@@ -49,16 +51,40 @@ def test_extreme_delays_do_not_make_it_worse_than_the_mean(spark):
     assert model <= mean * 1.0001
 
 
-def test_trees_learn_from_every_train_row(spark):
-    """A made-up line has a few rows, all in the fifth that finds the weight of the trees."""
-    folds = ml.split_train_test(timetable_rows(spark, 1_500), ml.TRUST_SHARE, ml.SEED + 2)
-    rare = F.col("is_test") & (F.pmod(F.xxhash64("trip_id"), F.lit(60)) == 0)
-    rows = folds.withColumns({
-        "delay_seconds": F.when(rare, 600).otherwise(F.col("delay_seconds")).cast("int"),
-        "route_id": F.when(rare, "line-9").otherwise(F.col("route_id")),
-    }).drop("is_test").cache()
-    scored = ml.score_delays(ml.train_delay_model(rows, 25), rows.filter("route_id = 'line-9'"))
-    assert scored.agg(F.avg("estimate")).first()[0] > 350
+def test_extreme_delays_leave_lines_apart(spark):
+    """Made-up extreme delays of a day neither hide the lines' own delays nor carry estimates away."""
+    rows = timetable_rows(spark, 3_000, extreme=300).cache()
+    usual = "delay_seconds > -86400"
+    scored = ml.score_delays(ml.train_delay_model(rows, 25), rows)
+    mean = rows.agg(F.avg("delay_seconds")).first()[0]
+    assert abs(scored.agg(F.avg("estimate")).first()[0] - mean) < 1e-6
+    scored = scored.where(usual)
+    found = {r["route_id"]: r["estimate"] for r in scored.groupBy("route_id").agg(F.percentile_approx("estimate", 0.5).alias("estimate")).collect()}
+    assert found["line-4"] - found["line-0"] > 60
+    assert scored.agg(F.max(F.abs(F.col("estimate") - mean))).first()[0] < 1_000
+
+
+def test_a_model_worse_than_the_mean_is_published_as_the_mean(spark, tmp_path):
+    """Made up: test rows have the opposite delays of the train rows."""
+    rows = ml.split_train_test(timetable_rows(spark, 600))
+    turned = F.when(F.col("is_test"), 160 - F.col("delay_seconds")).otherwise(F.col("delay_seconds"))
+    store = TableStore(spark, str(tmp_path / "model"))
+    rows = rows.withColumn("delay_seconds", turned.cast("int")).drop("is_test")
+    report = training.retrain_delay_model(store, rows, NOW, trees=5).first()
+    scored = ml.score_delays(training.load_model(store), ml.split_train_test(rows))
+    (low, high, error), = scored.where("is_test").agg(F.min("estimate"), F.max("estimate"), ml.rmse(scored)).collect()
+    assert low == high and abs(report["test_rmse"] - error) < 1e-6
+
+
+@pytest.mark.parametrize("rows", [0, 199])
+def test_jobs_without_a_model(spark, odd, monkeypatch, rows):
+    monkeypatch.setattr(jobs, "_training_rows", lambda *_: timetable_rows(spark, rows))
+    monkeypatch.setattr(jobs, "_model_store", lambda *_: TableStore(spark, new_run_dir(spark, "no_model")))
+    assert jobs.score_delays(spark, odd).count() == 0
+    report = jobs.model_save_load(spark, odd).first()
+    assert (report["reloaded"], report["scored_rows"], report["status"]) == (False, 0, None)
+    assert jobs.retrain_delay_model(spark, odd).first()["status"] == "skipped"
+    assert {r["method"] for r in jobs.answer_predict(spark, odd).select("method").distinct().collect()} <= {"bucket_mean", "route_fallback", "no_data"}
 
 
 def test_split_does_not_depend_on_partitions(spark):

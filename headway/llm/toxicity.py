@@ -2,7 +2,8 @@
 
 A word enters the network as the sum of two inputs: an embedding of the word and
 embeddings of its runs of four characters, so unseen forms of a known insult
-still look familiar.  The network reads overlapping windows of words in both
+still look familiar.  One part of an embedding tells how much more often toxic texts use
+it than others; the rest is random and stays so, since a few labels cannot teach it.  The network reads overlapping windows of words in both
 directions, attention pools the states of a window into one logit, and a text
 scores as its worst window.
 
@@ -25,8 +26,8 @@ from headway.session import read_table
 
 WINDOW, STRIDE = 32, 24
 WIDTH, HIDDEN, BUCKETS, RUN = 8, 8, 1 << 15, 4
-#: The network is fitted on at most so many labelled texts of each class, none longer than this.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 2_000, 4_000, 4_000
+#: The network is fitted on at most so many labelled texts of each class; longer texts lend it one stretch of so many characters.
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 2_000, 4_000, 8_000
 PASSES, LEAST_STEPS, BATCH, RATE, SEED = 4, 300, 64, 0.01, 11
 CHUNK = 2_048
 _MARK = np.uint64(0x9E3779B97F4A7C15)
@@ -68,7 +69,7 @@ def new_weights() -> dict[str, np.ndarray]:
     rng = np.random.default_rng(SEED)
     draw = lambda *shape, size: (rng.standard_normal(shape) * size).astype(np.float32)
     return {
-        "embed": draw(BUCKETS, WIDTH, size=0.1),
+        "embed": draw(BUCKETS, WIDTH, size=0.03),
         "enter": draw(2, WIDTH, 3 * HIDDEN, size=0.5),
         "recur": draw(2, HIDDEN, 3 * HIDDEN, size=0.3),
         "bias": np.zeros((2, 1, 3 * HIDDEN), dtype=np.float32),
@@ -152,6 +153,21 @@ def _gradients(w: dict, words: np.ndarray, first: np.ndarray, length: np.ndarray
     return g, np.matmul(by_word, w["enter"].transpose(0, 2, 1)).sum(axis=0)
 
 
+def telling_inputs(rows: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """From -1 to 1 for every embedding row: how far its toxic texts exceed their expected number.
+
+    This is one part of the network's inputs, so that a few labels suffice to find the words
+    that matter.  Rows of a single text stay near 0.
+    """
+    found, toxic = (np.zeros(BUCKETS, dtype=np.float32) for _ in range(2))
+    for text, label in zip(rows, wanted):
+        used = np.unique(text)
+        found[used] += 1
+        toxic[used] += label
+    expected = found * wanted.mean()
+    return np.clip((toxic - expected) / np.sqrt(expected + 1) / 4, -1, 1)
+
+
 def fit(texts: list[str | None], toxic: list[int]) -> dict[str, np.ndarray]:
     """Weights fitted on labelled texts; every text teaches by its worst window.
 
@@ -166,6 +182,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> dict[str, np.ndarray]:
         return w
     table = pa.record_batch({"text": pa.array(texts, type=pa.string())})
     inputs = [word_inputs(data, np.array([0, len(data)])) for row in range(len(texts)) for _, data, _ in text_slices(table.slice(row, 1))]
+    w["embed"][:, 0] = telling_inputs([rows for rows, _, _ in inputs], wanted)
     rng = np.random.default_rng(SEED)
     first_moment, second_moment = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     step = 0
@@ -185,14 +202,9 @@ def fit(texts: list[str | None], toxic: list[int]) -> dict[str, np.ndarray]:
             first, length, text = windows(at)
             logits = window_logits(w, words, first, length)
             worst = np.lexsort((logits, text))[np.searchsorted(text, np.arange(len(chosen)), "right") - 1]
-            g, by_word = _gradients(w, words, first[worst], length[worst], wanted[chosen])
-            g["embed"] = np.zeros_like(w["embed"])
-            touched = np.flatnonzero(by_word.any(axis=1))
-            ends = np.append(begins, len(rows))
-            for word in touched:
-                np.add.at(g["embed"], rows[ends[word] : ends[word + 1]], by_word[word])
+            g, _ = _gradients(w, words, first[worst], length[worst], wanted[chosen])
             step += 1
-            for name in w:
+            for name in g:
                 first_moment[name] += 0.1 * (g[name] - first_moment[name])
                 second_moment[name] += 0.01 * (g[name] ** 2 - second_moment[name])
                 scale = RATE * (1 - turn / passes) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -216,14 +228,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str | None
     """Texts and labels of a bounded, repeatable sample of labelled documents outside the held-out fifth.
 
     The sample is drawn from the labels, so only its own texts leave the tasks;
-    labelled rows without a text, or with one too long for the sample, fall out.
+    labelled rows without a text fall out, and a long text gives a stretch of it that
+    depends on the document's id.
     """
     known = labels.where("toxic IN (0, 1)").where(in_training()).select("doc_id", "toxic")
     by_chance = F.xxhash64("doc_id", F.lit(SEED))
     drawn = [known.where(F.col("toxic") == label).orderBy(by_chance).limit(most) for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
     # At most TOXIC_SAMPLE + CLEAN_SAMPLE pairs of numbers.
     chosen = F.broadcast(drawn[0].union(drawn[1]))
-    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(chosen, "doc_id").collect()
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    stretch = F.substring("text", 1 + F.pmod(by_chance, spare + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", stretch.alias("text")).join(chosen, "doc_id").collect()
     rows.sort(key=lambda row: (row.doc_id, row.text, row.toxic))
     return [row.text for row in rows], [int(row.toxic) for row in rows]
 

@@ -43,6 +43,44 @@ def test_learns_on_held_out_texts():
     assert found[-1] >= 0.5, "the end of a long text counts"
 
 
+def test_learns_from_few_labels():
+    train, test = made_up_texts(60, 4), made_up_texts(150, 5)
+    found = scores(tox.fit([t for t, _ in train], [y for _, y in train]), [t for t, _ in test]) >= 0.5
+    assert (found == np.array([y == 1 for _, y in test])).mean() > 0.85
+
+
+def test_a_text_scores_as_its_worst_window():
+    """Every window read by itself, one word after the other, gives the same scores."""
+    rows = made_up_texts(40, 6)
+    w = tox.fit([t for t, _ in rows], [y for _, y in rows])
+
+    def sigmoid(x):
+        return 1 / (1 + np.exp(-x))
+
+    def plain_score(text):
+        raw = np.frombuffer(text.encode(), dtype=np.uint8)
+        inputs, begins, _ = tox.word_inputs(raw, np.array([0, len(raw)]))
+        words = [w["embed"][part].sum(axis=0) for part in np.split(inputs, begins[1:])]
+        logits = []
+        for first in range(0, max(len(words) - tox.WINDOW + tox.STRIDE, 1), tox.STRIDE):
+            window, states = words[first : first + tox.WINDOW], [[], []]
+            for side, order in enumerate((window, window[::-1])):
+                state = np.zeros(tox.HIDDEN)
+                for word in order:
+                    x, moved = word @ w["enter"][side] + w["bias"][side][0], state @ w["recur"][side]
+                    keep, use = np.split(sigmoid(x[: 2 * tox.HIDDEN] + moved[: 2 * tox.HIDDEN]), 2)
+                    new = np.tanh(x[2 * tox.HIDDEN :] + use * moved[2 * tox.HIDDEN :])
+                    state = keep * state + (1 - keep) * new
+                    states[side].append(state)
+            both = np.hstack([states[0], states[1][::-1]])
+            attention = np.exp(both @ w["attend"])
+            logits.append(attention @ (both @ w["judge"]) / attention.sum() + w["offset"][0])
+        return sigmoid(max(logits))
+
+    texts = [text for text, _ in rows]
+    assert np.allclose(scores(w, texts), [plain_score(text) for text in texts], atol=1e-4)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(np.float64) for k, v in tox.new_weights().items()}

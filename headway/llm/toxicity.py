@@ -3,7 +3,7 @@
 A word enters the network as the sum of two inputs: an embedding of the word and
 embeddings of its runs of four characters, so unseen forms of a known insult
 still look familiar.  One part of an embedding tells how much more often toxic texts use
-it than others; the rest is random and stays so, since a few labels cannot teach it.  The network reads overlapping windows of words in both
+it than others; the rest starts at random and learns the faster the more labels there are.  The network reads overlapping windows of words in both
 directions, attention pools the states of a window into one logit, and a text
 scores as its worst window.
 
@@ -29,6 +29,8 @@ WIDTH, HIDDEN, BUCKETS, RUN = 8, 8, 1 << 15, 4
 #: The network is fitted on at most so many labelled texts of each class; longer texts lend it one stretch of so many characters.
 TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 2_000, 4_000, 8_000
 PASSES, LEAST_STEPS, BATCH, RATE, SEED = 4, 300, 64, 0.01, 11
+#: With fewer toxic texts embeddings learn more slowly: rare words would otherwise explain the few labels.
+ENOUGH_TOXIC = 1_000
 CHUNK = 2_048
 _MARK = np.uint64(0x9E3779B97F4A7C15)
 #: Words are made of ASCII letters and digits and of all characters beyond ASCII.
@@ -156,7 +158,7 @@ def _gradients(w: dict, words: np.ndarray, first: np.ndarray, length: np.ndarray
 def telling_inputs(rows: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
     """From -1 to 1 for every embedding row: how far its toxic texts exceed their expected number.
 
-    This is one part of the network's inputs, so that a few labels suffice to find the words
+    The network starts with this as one part of its inputs, so that a few labels suffice to find the words
     that matter.  Rows of a single text stay near 0.
     """
     found, toxic = (np.zeros(BUCKETS, dtype=np.float32) for _ in range(2))
@@ -186,6 +188,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(SEED)
     first_moment, second_moment = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     step = 0
+    pace = min(1, (wanted.sum() / ENOUGH_TOXIC) ** 2)
     known = np.array([len(begins) > 0 for _, begins, _ in inputs])
     hits, others = np.flatnonzero(known & (wanted == 1)), np.flatnonzero(known & (wanted == 0))
     lesson = np.concatenate([others, np.resize(hits, max(len(hits), len(others) // 3 * bool(len(hits))))])  # toxic texts are rare
@@ -202,12 +205,18 @@ def fit(texts: list[str | None], toxic: list[int]) -> dict[str, np.ndarray]:
             first, length, text = windows(at)
             logits = window_logits(w, words, first, length)
             worst = np.lexsort((logits, text))[np.searchsorted(text, np.arange(len(chosen)), "right") - 1]
-            g, _ = _gradients(w, words, first[worst], length[worst], wanted[chosen])
+            g, by_word = _gradients(w, words, first[worst], length[worst], wanted[chosen])
+            g["embed"] = np.zeros_like(w["embed"])
+            touched = np.flatnonzero(by_word.any(axis=1))
+            ends = np.append(begins, len(rows))
+            for word in touched:
+                np.add.at(g["embed"], rows[ends[word] : ends[word + 1]], by_word[word])
             step += 1
-            for name in g:
+            for name in w:
                 first_moment[name] += 0.1 * (g[name] - first_moment[name])
                 second_moment[name] += 0.01 * (g[name] ** 2 - second_moment[name])
                 scale = RATE * (1 - turn / passes) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                scale *= pace if name == "embed" else 1
                 w[name] -= (scale * first_moment[name] / (np.sqrt(second_moment[name]) + 1e-7)).astype(np.float32)
     return w
 

@@ -41,8 +41,8 @@ def test_rain_buckets(spark):
 
 
 def test_lenient_numbers(spark):
-    got = one_column(spark, ["22.4", "-", "", "1d", " 3 ", None, "-1.5e1"], lenient_double)
-    assert got == [22.4, None, None, None, 3.0, None, -15.0]
+    got = one_column(spark, ["+0.75", "-", "", "1d", " 3 ", None, "-1.5e1"], lenient_double)
+    assert got == [0.75, None, None, None, 3.0, None, -15.0]
 
 
 def test_calendar_flags(spark):
@@ -51,10 +51,10 @@ def test_calendar_flags(spark):
 
 
 def test_weather_times(spark):
-    got = one_column(spark, ["20260513020000", "20260513013000extra", "not-a-date", "2026051302", None], observation_time)
-    assert [g.isoformat() if g else None for g in got] == [
-        "2026-05-13T02:00:00", "2026-05-13T01:30:00", None, None, None,
-    ]
+    # A leap day's last second, a text that goes on after the seconds, a month 13, a digit short, empty.
+    texts = ["20280229235959", "20311231000001.5", "20311331000000", "2031123100000", "", None]
+    got = one_column(spark, texts, observation_time)
+    assert [g.isoformat() if g else None for g in got] == ["2028-02-29T23:59:59", "2031-12-31T00:00:01", None, None, None, None]
 
 
 def test_iso_dates(spark):

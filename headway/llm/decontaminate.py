@@ -3,33 +3,43 @@
 Texts are read in three ways: as their literal words, and as templates in which
 numbers, units after numbers and capitalised names become typed placeholders, once
 with names inside sentences only and once with those that begin a sentence too.
-Windows of ten words are hash-joined between documents and benchmark, each reading
-with its like.  A run of matching windows counts if the placeholders agree: one value
-in the question always stands for one value in the document.
-
-Documents pass a fixed-size bitmap of the benchmark's windows before anything is
-shuffled; the join after it is exact.
+Numbers may be spelled out, and several in a row are one placeholder.  Windows of
+eight words are hash-joined between documents and benchmark, each reading with its
+like.  A stretch of a document counts by the question's words that its matching windows
+cover, so added or missing words only break the windows around them.  The placeholders
+must agree: one value in the question always stands for one value in the document.
+
+Documents pass a bitmap of the benchmark's windows, sized by their number, before
+anything is shuffled; the join after it is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.words import hashes_at, mix, text_slices, word_starts
 from headway.session import read_table
 
-WINDOW, SHORTEST = 10, 5
+WINDOW, SHORTEST = 8, 5
 #: Least share of words in a template's window that are no placeholders: with capitals
 #: that begin a sentence counted as words, and without them.
 LITERALS, PLAIN = 0.5, 0.4
-#: Share of a question's windows that must match in one run.
-COVERAGE = 1 / 3
-BITMAP_BITS = 1 << 22
+#: A question of n words is found by n / 3 words and these, or by all of its words.
+SURE_WORDS = 6
+#: Most words added or missing between two matching windows of one stretch.
+MOST_ADDED = 8
+#: Bits for each key of the benchmark, and most bits in all: 16 MB, with a weaker filter beyond.
+KEY_BITS, MOST_BITS = 16, 1 << 27
+NUMBERS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen "
+    "nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million"
+)
 UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz t ml l gal s sec second seconds min minute minutes h hour hours day days week weeks "
     "month months year years percent dollar dollars euro euros cent cents degree degrees meter meters metre metres mile miles "
@@ -49,11 +59,20 @@ def _hash_words(words: str) -> np.ndarray:
     return hashes_at(data, inside, word_starts(inside, np.array([0, len(data)])))
 
 
-_UNIT_HASHES = _hash_words(UNITS)
+_UNIT_HASHES, _NUMBER_HASHES = _hash_words(UNITS), _hash_words(NUMBERS)
+
+
+class Reading(NamedTuple):
+    """Forms of all words in one reading, which of them are placeholders, what they stand for, and the row offsets."""
 
+    forms: np.ndarray
+    slot: np.ndarray
+    values: np.ndarray
+    at: np.ndarray
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """Hashes of words, their forms and placeholder marks in each reading, and the row offsets.
+
+def template(data: np.ndarray, offsets: np.ndarray) -> list[Reading]:
+    """The three readings of the texts.
 
     A point or comma between digits belongs to the number.  The first reading
     has no placeholders; in the second a capital counts as a name unless it begins a
@@ -70,26 +89,33 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tu
     begins[at[:-1]] = True
     breaks = np.concatenate([[0], np.cumsum(_BREAK[data] & ~inside)])
     begins[1:-1] |= breaks[starts[1:]] > breaks[starts[:-1]]
-    number = _DIGIT[first]
-    unit = np.zeros(len(words), dtype=bool)
-    after = np.flatnonzero(number[:-1] & ~begins[1:-1]) + 1
-    unit[after] = np.isin(words[after], _UNIT_HASHES)
-    readings = [(words, np.zeros(len(words), dtype=bool))]
-    for name in (upper & ~begins[:-1] & ~unit, upper & ~unit):
+    begins = begins[:-1]
+    number = _DIGIT[first] | np.isin(words, _NUMBER_HASHES)
+    after = np.zeros(len(words), dtype=bool)
+    after[1:] = number[:-1] & ~begins[1:]
+    unit = after & ~number & np.isin(words, _UNIT_HASHES)
+    heads = np.flatnonzero(~(after & number))
+    values = words
+    if len(heads):
+        rank = np.arange(len(words)) - np.repeat(heads, np.diff(heads, append=len(words)))
+        values = np.add.reduceat(np.where(rank > 0, mix(words + rank.astype(np.uint64)), words), heads)
+    places = np.searchsorted(heads, at)
+    readings = [Reading(words, np.zeros(len(words), dtype=bool), words, at)]
+    for name in (upper & ~begins & ~unit & ~number, upper & ~unit & ~number):
         forms = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
-        readings.append((forms, number | unit | name))
-    return words, readings, at
+        readings.append(Reading(forms[heads], (number | unit | name)[heads], values, places))
+    return readings
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, size: int, wanted: Callable) -> Iterator[tuple]:
+def _windows(readings: list[Reading], size: int, wanted: Callable) -> Iterator[tuple]:
     """``(row, reading, place, key, slots)`` of the windows of ``size`` words whose key ``wanted`` accepts."""
-    words, readings, at = template(data, offsets)
-    count = len(words) - size + 1
-    if count <= 0:
-        return
-    row = np.searchsorted(at, np.arange(len(words)), "right") - 1
-    whole = row[:count] == row[size - 1 :]
-    for reading, (forms, slot) in enumerate(readings):
+    inner = None
+    for reading, (forms, slot, values, at) in enumerate(readings):
+        count = len(forms) - size + 1
+        if count <= 0:
+            continue
+        row = np.searchsorted(at, np.arange(len(forms)), "right") - 1
+        whole = row[:count] == row[size - 1 :]
         key = np.zeros(count, dtype=np.uint64)
         for k in range(size):
             key = key * np.uint64(0x9E3779B97F4A7C15) + forms[k : k + count]
@@ -102,37 +128,37 @@ def _windows(data: np.ndarray, offsets: np.ndarray, size: int, wanted: Callable)
             telling = inner & (literal >= PLAIN * size)
         for i in np.flatnonzero(telling & whole & wanted(key)):
             span = slice(i, i + size)
-            slots = words[span][slot[span]].view(np.int64).tolist()
+            slots = values[span][slot[span]].view(np.int64).tolist()
             yield int(row[i]), reading, int(i - at[row[i]]), int(key[i : i + 1].view(np.int64)[0]), slots
 
 
-def _windows_of(table: DataFrame, sizes: Callable, wanted: Callable) -> DataFrame:
-    """Windows of ``table(id, text)``; ``sizes`` gives the window sizes for a text's words, ``wanted`` filters keys."""
+_ARROW = pa.schema(
+    [
+        ("id", pa.int64()), ("reading", pa.int32()), ("place", pa.int32()),
+        ("key", pa.int64()), ("size", pa.int32()), ("slots", pa.list_(pa.int64())),
+    ]
+)
+
+
+def _document_windows(texts: DataFrame, sizes: list[int], wanted: Callable) -> DataFrame:
+    """Windows of ``texts(id, text)`` in the given sizes whose key ``wanted`` accepts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                ids = part.column("id").to_pylist()
+                ids, readings = part.column("id").to_pylist(), template(data, offsets)
                 rows = [
                     {"id": ids[row], "reading": reading, "place": place, "key": key, "size": size, "slots": slots}
-                    for size in sizes(data, offsets)
-                    for row, reading, place, key, slots in _windows(data, offsets, size, wanted)
+                    for size in sizes
+                    for row, reading, place, key, slots in _windows(readings, size, wanted)
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
-    return table.mapInArrow(cut, _SCHEMA)
-
-
-_ARROW = pa.schema(
-    [
-        ("id", pa.int64()), ("reading", pa.int32()), ("place", pa.int32()),
-        ("key", pa.int64()), ("size", pa.int32()), ("slots", pa.list_(pa.int64())),
-    ]
-)
+    return texts.mapInArrow(cut, _SCHEMA)
 
 
 def _question_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of every question; one of five to nine words is a single window, a shorter one has none."""
+    """Windows of every question; one of five to seven words is a single window, a shorter one has none."""
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL").distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,70 +166,111 @@ def _question_windows(benchmark: DataFrame) -> DataFrame:
             rows = []
             for row in range(batch.num_rows):
                 for part, data, offsets in text_slices(batch.slice(row, 1)):
-                    size = min(WINDOW, len(template(data, offsets)[0]))
-                    for _, reading, place, key, slots in _windows(data, offsets, size, lambda k: True) if size >= SHORTEST else ():
-                        item = part.column("id")[0].as_py()
-                        rows.append({"id": item, "reading": reading, "place": place, "key": key, "size": size, "slots": slots})
+                    item, readings = part.column("id")[0].as_py(), template(data, offsets)
+                    lengths = [min(WINDOW, len(r.forms)) for r in readings]
+                    for size in {n for n in lengths if n >= SHORTEST}:
+                        for _, reading, place, key, slots in _windows(readings, size, lambda k: True):
+                            if lengths[reading] == size:
+                                rows.append({"id": item, "reading": reading, "place": place, "key": key, "size": size, "slots": slots})
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
     return items.mapInArrow(cut, _SCHEMA)
 
 
 def _bitmap(questions: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The questions' keys as set bits, at most ``BITMAP_BITS / 32`` rows on the driver, and their window sizes."""
-    bit = F.col("key").bitwiseAND(BITMAP_BITS - 1)
+    """The questions' keys as set bits and their window sizes; the driver receives at most ``MOST_BITS / 32`` short rows."""
+    by_size = questions.groupBy("size").agg(F.count("*").alias("keys")).collect()
+    bits = min(MOST_BITS, max(1 << 16, 1 << (KEY_BITS * sum(r["keys"] for r in by_size)).bit_length()))
+    bit = F.col("key").bitwiseAND(bits - 1)
     words = questions.groupBy(F.shiftright(bit, 5).alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast((key & {BITMAP_BITS - 1}) & 31 AS INT)))").alias("bits")
+        F.expr(f"bit_or(shiftleft(1L, cast((key & {bits - 1}) & 31 AS INT)))").alias("bits")
+    ).toArrow()
+    table = np.zeros(bits // 32, dtype=np.uint32)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return table, sorted(r["size"] for r in by_size)
+
+
+def _covered(places: F.Column) -> F.Column:
+    """Number of words that the windows at an array of places cover."""
+    end = lambda place: place + F.col("size")
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
+    step = lambda sum_, place: F.struct(
+        (sum_["words"] + end(place) - F.greatest(sum_["end"], place)).alias("words"), end(place).alias("end")
     )
-    table = np.zeros(BITMAP_BITS // 32, dtype=np.uint32)
-    for row in words.collect():
-        table[row.word] = row.bits
-    return table, sorted(row["size"] for row in questions.select("size").distinct().collect())
+    return F.aggregate(F.array_sort(places), start, step)["words"]
+
+
+def _agree(pairs: F.Column) -> F.Column:
+    """True if every value of the question stands for one value in the document."""
+    return F.size(F.array_distinct(pairs["slots"])) == F.size(pairs)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, matched, coverage, exact``: a row for each question found in a document.
 
-    ``matched`` windows of the question occur in one run of the document, which is
-    ``coverage`` of its windows in the same reading, at least a third; the reading with
-    the highest coverage counts.  ``exact`` tells that no placeholder differs.
-    Documents without a question have no row.
+    ``matched`` words of the question are covered by windows that occur in one stretch
+    of the document, which is ``coverage`` of its words in the same reading; a third of the
+    words and six more are needed, or all.  The reading with the highest coverage
+    counts.  ``exact`` tells that no placeholder differs.  Documents without a question
+    have no row.
 
     Whole texts are read.  Null and empty texts hold nothing; null ids are left
     out; questions under five words, and template windows that are mostly placeholders,
     are too common to count.  Repeated rows give one result.  Other columns are ignored.
     """
-    questions = _question_windows(benchmark).persist()
+    questions = _question_windows(benchmark)
     bits, sizes = _bitmap(questions)
+    last = np.uint64(len(bits) * 32 - 1)
 
     def known(keys: np.ndarray) -> np.ndarray:
-        bit = keys & np.uint64(BITMAP_BITS - 1)
+        bit = keys & last
         return bits[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32) & 1 == 1
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
-    found = _windows_of(texts, lambda *_: sizes, known).select(
+    found = _document_windows(texts, sizes, known).select(
         F.col("id").alias("doc_id"), "reading", F.col("place").alias("at"), "key", "size", F.col("slots").alias("values")
     )
     asked = questions.select(F.col("id").alias("item_id"), "reading", "place", "key", "size", "slots")
-    total = asked.groupBy("item_id", "reading").agg(F.count_distinct("place").alias("windows"))
-    runs = (
+    total = (
+        asked.groupBy("item_id", "reading", "size")
+        .agg(F.collect_set("place").alias("places"))
+        .select("item_id", "reading", _covered(F.col("places")).alias("words"))
+    )
+    # Windows at one shift follow each other word by word; nearby shifts belong to one stretch.
+    question = ["doc_id", "item_id", "reading", "size"]
+    in_order = Window.partitionBy(*question).orderBy("shift")
+    shifts = (
         found.join(asked, ["key", "size", "reading"])
-        .groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("place")).alias("shift"))
+        .groupBy(*question, (F.col("at") - F.col("place")).alias("shift"))
         .agg(
-            F.size(F.collect_set("place")).alias("matched"),
+            F.collect_set("place").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("pairs"),
         )
+        .withColumn("begins", F.coalesce(F.col("shift") - F.lag("shift").over(in_order) > MOST_ADDED, F.lit(True)))
+        .withColumn("stretch", F.count_if("begins").over(in_order))
+    )
+    alone = shifts.select(*question, "places", "pairs")
+    together = (
+        shifts.groupBy(*question, "stretch")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"),
+        )
+        .drop("stretch")
     )
-    agreed = F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
     return (
-        runs.where(agreed)
-        .withColumn("exact", F.forall("pairs", lambda pair: pair["slots"] == pair["values"]))
+        alone.union(together)
+        .where(_agree(F.col("pairs")))
+        .select(
+            "doc_id", "item_id", "reading", _covered(F.col("places")).alias("matched"),
+            F.forall("pairs", lambda pair: pair["slots"] == pair["values"]).alias("exact"),
+        )
         .join(total, ["item_id", "reading"])
-        .withColumn("coverage", F.col("matched") / F.col("windows"))
+        .where(F.col("matched") >= F.least(F.col("words"), SURE_WORDS + F.col("words") / 3))
+        .withColumn("coverage", F.col("matched") / F.col("words"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("coverage", "exact", "matched")).alias("best"))
         .select("doc_id", "item_id", "best.matched", "best.coverage", "best.exact")
-        .where(F.col("coverage") >= COVERAGE)
     )
 
 

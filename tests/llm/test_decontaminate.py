@@ -53,3 +53,47 @@ def test_finds_names_that_begin_sentences_and_any_verbatim_copy(spark):
     benchmark = spark.createDataFrame([(1, short), (2, long), (3, numbers), (4, QUESTIONS[1][1])], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.exact for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
     assert found == {(1, 1): False, (2, 1): False, (2, 2): False, (3, 3): True, (4, 4): True, (5, 4): True}
+
+
+def test_finds_questions_with_added_words_and_spelled_numbers(spark):
+    first, second = QUESTIONS[0][1], QUESTIONS[1][1]
+    words = second.split()
+    twice = first.replace("farmer called", "farmer once called").replace("Later Anna", "Later that Anna")
+    docs = [(i, "We ask: " + " ".join([*words[:i], "really", *words[i:]])) for i in range(1, 20)]
+    docs += [(30, twice), (31, first.replace("12", "twenty-four").replace("30", "1 300").replace("5 km", "two hundred km"))]
+    docs += [(40, " ".join(w for k in range(0, 20, 5) for w in [*words[k : k + 5], *("one may well want to add".split())]))]
+    benchmark = spark.createDataFrame(QUESTIONS[:2], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {*((i, 2) for i in range(1, 20)), (30, 1), (31, 1)}
+
+
+def brute_force(text: str, question: str) -> bool:
+    """Plain words only: windows of eight compared one by one, stretches grown shift by shift."""
+    said, asked = text.split(), question.split()
+    at_shift: dict[int, set[int]] = {}
+    for i in range(len(said) - 7):
+        for k in range(len(asked) - 7):
+            if said[i : i + 8] == asked[k : k + 8]:
+                at_shift.setdefault(i - k, set()).update(range(k, k + 8))
+    best, stretch, before = 0, set(), None
+    for shift in sorted(at_shift):
+        stretch = stretch | at_shift[shift] if before is not None and shift - before <= 8 else at_shift[shift]
+        best, before = max(best, len(stretch)), shift
+    return best >= min(len(asked), 6 + len(asked) / 3)
+
+
+def test_equals_a_plain_search_on_edited_questions(spark):
+    rng = random.Random(5)
+    vocabulary = ["oak", "stone", "wind", "often", "river", "cold", "bread", "quiet", "under", "paper"]
+    questions = {k: [rng.choice(vocabulary) for _ in range(rng.randint(8, 45))] for k in range(12)}
+    docs = []
+    for i in range(240):
+        text = list(questions[i % 12])
+        for _ in range(rng.randint(0, 5)):
+            k = rng.randrange(len(text))
+            text[k : k + rng.randint(0, 2)] = [rng.choice(vocabulary) for _ in range(rng.randint(0, 11))]
+        docs.append((i, " ".join([*(rng.choice(vocabulary) for _ in range(rng.randint(0, 30))), *text])))
+    benchmark = spark.createDataFrame([(k, " ".join(q)) for k, q in questions.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    wanted = {(i, k) for i, text in docs for k, q in questions.items() if brute_force(text, " ".join(q))}
+    assert found == wanted and 60 < len(wanted) < 240

@@ -56,3 +56,12 @@ def test_every_character_is_packed_once(spark):
         assert [p for p, *_ in pieces] == [sum(n for _, n, _ in pieces[:k]) for k in range(len(pieces))]
         assert sum(n for _, n, _ in pieces) <= 100 and len({t for *_, t in pieces}) == len(pieces)
     assert packed(docs.limit(0)).count() == 0
+
+
+def test_one_source_fills_its_sequences(spark):
+    rows = [(i, f"{i} ", 350 + i % 100, "web") for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, length int, source string")
+    got = packed(docs, 16_384, "length").groupBy("sequence").agg({"n_tokens": "sum"}).collect()
+    filled = sorted(r[1] for r in got)
+    assert sum(filled) == sum(r[2] for r in rows)
+    assert filled[-1] <= 16_384 and filled[1] >= 0.9 * 16_384

@@ -27,7 +27,7 @@ from headway.operators import timetable as timetable_ops
 from headway.plans import features as feature_tables
 from headway.plans import realtime as realtime_tables
 from headway.plans import timetable as timetable_tables
-from headway.plans import training
+from headway.plans import statistics, training
 from headway.plans.store import TableStore
 from headway.session import new_run_dir, read_table, shared_dir, use_utc
 from headway.sources import holidays as hol
@@ -155,12 +155,13 @@ def forecast_service_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the weekly route-statistics refreshes, each over the feed landed by then."""
+    """Replay the weekly route-statistics refreshes; each reads only the feed rows landed since the last one."""
     store = _store(spark, "refresh_route_delay_stats")
     feed = _table(spark, data_dir, "trip_feed")
-    for as_of in WEEKLY_REFRESHES:
-        observations = realtime.delay_observations(feature_tables.fetched_before(feed, as_of))
-        feature_tables.refresh_route_delay_stats(store, observations, as_of, FEATURE_DAYS)
+    for before, as_of in zip([None, *WEEKLY_REFRESHES], WEEKLY_REFRESHES):
+        landed = feature_tables.fetched_before(feed, as_of)
+        statistics.add_observations(store, landed.where(F.col("fetched_at") >= F.lit(before).cast("timestamp")) if before else landed)
+        feature_tables.refresh_route_delay_stats(store, statistics.stored_counts(store), as_of, FEATURE_DAYS)
     return store.read("route_delay_stats")
 
 

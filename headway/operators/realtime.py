@@ -159,6 +159,20 @@ def reduce_observations(candidates: DataFrame) -> DataFrame:
     )
 
 
+def combine_observations(reduced: DataFrame) -> DataFrame:
+    """One row per (trip, stop, service date) from the reduced rows of any number of batches.
+
+    The order of the batches and repeated ones do not matter: the greatest position
+    gives delay and time, the least one the route.
+    """
+    return reduced.groupBy(*OBSERVATION_KEY).agg(
+        F.min_by("route_id", "first_pos").alias("route_id"),
+        F.max_by(F.struct("observed_at", "delay_seconds"), "last_pos").alias("last"),
+        F.min("first_pos").alias("first_pos"),
+        F.max("last_pos").alias("last_pos"),
+    ).select("route_id", *OBSERVATION_KEY, "last.observed_at", "last.delay_seconds", "first_pos", "last_pos")
+
+
 def observation_columns(reduced: DataFrame) -> DataFrame:
     """The delay observations table's columns from reduced rows."""
     return reduced.select(

@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.operators import features as feat
-from headway.operators.merge import insert_if_absent, upsert_columns, upsert_rows
+from headway.operators.merge import upsert_columns, upsert_rows
 from headway.operators.stats import route_delay_stats
 from headway.plans.store import TableStore
 from headway.sources.holidays import DEFAULT_REGION, holiday_scan, latest_holidays
-from headway.sources.weather import READING_COLUMNS, first_readings, weather_scan
+from headway.sources.weather import READING_COLUMNS, earliest_readings, first_readings, weather_scan
 
 WEATHER_KEY = ["station_id", "observed_at"]
 
 
 def ingest_weather(store: TableStore, payloads: DataFrame) -> None:
-    """Append readings whose (station, time) is not stored yet; the first reading wins.
+    """Append readings that are not stored yet or were fetched before the stored ones.
 
     A payload that does not parse contributes no rows and does not affect
-    other payloads or stations.  Batches are applied in fetch order.
+    other payloads or stations.  The first reading in fetch order wins, whatever the
+    order of the batches; a replayed batch adds nothing.
     """
-    incoming = first_readings(weather_scan(payloads)).select(*READING_COLUMNS)
+    incoming = first_readings(weather_scan(payloads))
     if store.exists("weather_observations"):
-        incoming = insert_if_absent(store.read("weather_observations"), incoming, WEATHER_KEY)
+        stored = store.read("weather_observations").select(*WEATHER_KEY, F.col("first_pos").alias("stored_pos"))
+        known = [incoming[c] == stored[c] for c in WEATHER_KEY]
+        incoming = incoming.join(stored, [*known, stored.stored_pos <= incoming.first_pos], "left_anti")
     store.append("weather_observations", incoming)
 
 
@@ -92,7 +95,8 @@ def refresh_features(
 
 
 def stored_weather(store: TableStore) -> DataFrame:
-    return store.read("weather_observations").select(*READING_COLUMNS)
+    """The weather observations table: the first reading of every station and time."""
+    return earliest_readings(store.read("weather_observations")).select(*READING_COLUMNS)
 
 
 def fetched_before(feed: DataFrame, as_of) -> DataFrame:

@@ -6,9 +6,10 @@ Tables (under one ``TableStore``):
   hour of ``recorded_at`` (``hour_bucket``, hours since the epoch).
 - ``stop_time_updates``: stop update log, partitioned by its header's hour.
 - ``vehicle_positions``: position log, partitioned the same way.
-- ``delay_observations``: one row per (trip, stop, service date),
-  partitioned by ``service_date``, carrying the first and last feed positions
-  that shaped it so that batches merge in any order and replays are no-ops.
+- ``delay_observations``: for every batch one row per (trip, stop, service date)
+  that it reports, partitioned by ``service_date``, with the first and last feed
+  positions that shaped it.  Readers combine the rows, so batches may come in any
+  order and replays change nothing.
 """
 
 from __future__ import annotations
@@ -68,38 +69,28 @@ def _hours_of(batch: DataFrame) -> F.Column:
     return F.col(HOUR).between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint"))
 
 
-def merge_observations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge reduced observations: last position's values, first position's route."""
-    s = stored.alias("s")
-    i = incoming.alias("i")
-    joined = s.join(i, rt.OBSERVATION_KEY, "full_outer")
-    take_new = F.col("s.last_pos").isNull() | (
-        F.col("i.last_pos").isNotNull() & (F.col("i.last_pos") > F.col("s.last_pos"))
-    )
-    keep_route = F.col("i.first_pos").isNull() | (
-        F.col("s.first_pos").isNotNull() & (F.col("s.first_pos") <= F.col("i.first_pos"))
-    )
+def append_observations(store: TableStore, feed: DataFrame) -> None:
+    """Add the observations of one batch of distinct feed rows; nothing stored is read or rewritten."""
+    reduced = rt.reduce_observations(rt.extract_delay_observations(feed, dedupe=False))
+    store.append("delay_observations", reduced.select(*OBSERVATION_SCHEMA.names), ["service_date"])
 
-    def pick(c: str, cond) -> F.Column:
-        return F.when(cond, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-
-    return joined.select(
-        F.when(keep_route, F.col("s.route_id")).otherwise(F.col("i.route_id")).alias("route_id"),
-        "trip_id",
-        "stop_id",
-        pick("observed_at", take_new),
-        pick("delay_seconds", take_new),
-        F.when(keep_route, F.col("s.first_pos")).otherwise(F.col("i.first_pos")).alias("first_pos"),
-        pick("last_pos", take_new),
-        "service_date",
-    )
+
+def compact_observations(store: TableStore, first: str, last: str) -> None:
+    """Rewrite the service dates from ``first`` to ``last`` with one row for each observation.
+
+    Batches leave a row for every trip, stop and date that they report.  Dates that
+    receive no more updates are worth compacting once; what readers see does not change.
+    """
+    dates = F.col("service_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    stored = store.read("delay_observations", OBSERVATION_SCHEMA).where(dates)
+    store.replace_partitions("delay_observations", rt.combine_observations(stored), ["service_date"])
 
 
 def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     """Ingest one batch of trip-feed rows (a whole table or a micro-batch).
 
     Positions already in the header log are skipped.  The log is written last, so a
-    batch that fails half way is new again when it is replayed: merging its
+    batch that fails half way is new again when it is replayed: adding its
     observations a second time changes nothing, and stop updates that were stored
     before the failure are told by their own positions.
     """
@@ -109,10 +100,7 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     headers = staged.join(stored_headers.select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti").select(*staged.columns)
     batch = rt.distinct_positions(feed).join(headers.select(*rt.POSITION), rt.POSITION, "left_semi")
 
-    reduced = rt.reduce_observations(rt.extract_delay_observations(batch, dedupe=False))
-    stored = store.read("delay_observations", OBSERVATION_SCHEMA)
-    touched = stored.join(reduced.select("service_date").distinct(), "service_date", "left_semi")
-    store.replace_partitions("delay_observations", merge_observations(touched, reduced), ["service_date"])
+    append_observations(store, batch)
 
     updates = rt.flatten_stop_time_updates(batch, dedupe=False).join(
         headers.select(*rt.POSITION, HOUR), rt.POSITION
@@ -126,7 +114,8 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
 
 
 def stored_observations(store: TableStore) -> DataFrame:
-    return rt.observation_columns(store.read("delay_observations", OBSERVATION_SCHEMA))
+    """The delay observations table: the newest state of every trip, stop and service date."""
+    return rt.observation_columns(rt.combine_observations(store.read("delay_observations", OBSERVATION_SCHEMA)))
 
 
 def ingest_vehicle_feed(store: TableStore, feed: DataFrame) -> None:

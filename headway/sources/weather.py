@@ -63,10 +63,14 @@ def first_readings(readings: DataFrame) -> DataFrame:
     Later repeats, revised values included, are ignored.  ``first_pos`` is
     kept so that merges into a stored table can apply the same rule.
     """
-    pos = F.struct("fetched_at", "element_idx")
+    return earliest_readings(readings.withColumn("first_pos", F.struct("fetched_at", "element_idx")))
+
+
+def earliest_readings(readings: DataFrame) -> DataFrame:
+    """One row per (station, time) from rows with a ``first_pos``: the one with the least."""
     values = F.struct(*[c for c in READING_COLUMNS if c not in ("station_id", "observed_at")])
     return (
         readings.groupBy("station_id", "observed_at")
-        .agg(F.min_by(values, pos).alias("v"), F.min(pos).alias("first_pos"))
+        .agg(F.min_by(values, "first_pos").alias("v"), F.min("first_pos").alias("first_pos"))
         .select("station_id", "observed_at", "v.*", "first_pos")
     )

@@ -57,7 +57,7 @@ def stream_trip_updates(
     available_now: bool = True,
     processing_time: str = "60 seconds",
 ) -> StreamingQuery:
-    """Append header and stop-update logs and merge delay observations per micro-batch."""
+    """Append header and stop-update logs and add delay observations per micro-batch."""
     return _start(
         spark, source, schema, checkpoint,
         lambda df: realtime_tables.ingest_trip_feed(store, df),
@@ -93,7 +93,7 @@ def stream_weather(
     available_now: bool = True,
     processing_time: str = "30 minutes",
 ) -> StreamingQuery:
-    """Insert readings not seen before per micro-batch (payload files land in fetch order)."""
+    """Insert readings not seen before per micro-batch; payload files may land in any order."""
     return _start(
         spark, source, schema, checkpoint,
         lambda df: feature_tables.ingest_weather(store, df),

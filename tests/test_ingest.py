@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import realtime
+from headway.plans import features as feature_tables
 from headway.plans import realtime as realtime_tables
 from headway.plans.store import TableStore
 from headway.session import read_table
@@ -80,3 +81,25 @@ def test_prune_removes_old_rows_once(spark, sf0001, feed):
     second = realtime_tables.prune_realtime(store, "2026-04-01 00:00:00", 6).first()
     assert second["removed_total"] == 0 and second["stop_time_updates_removed"] == 0
     assert store.read("delay_observations").count() > 0
+
+
+def test_compaction_keeps_what_readers_see(spark, feed):
+    store = fresh_store(spark)
+    for batch in (feed, feed.filter("poll_seq % 2 = 0")):
+        realtime_tables.append_observations(store, realtime.distinct_positions(batch))
+    before = snapshot(realtime_tables.stored_observations(store))
+    assert store.read("delay_observations").count() > len(before)
+    realtime_tables.compact_observations(store, "2000-01-01", "2100-01-01")
+    assert store.read("delay_observations").count() == len(before)
+    assert snapshot(realtime_tables.stored_observations(store)) == before == snapshot(realtime.delay_observations(feed))
+
+
+def test_weather_in_any_batch_order(spark, sf0001):
+    payloads = read_table(spark, sf0001, "weather_payloads")
+    middle = payloads.agg(F.percentile(F.unix_seconds("fetched_at"), 0.5)).first()[0]
+    late, early = (payloads.filter(F.unix_seconds("fetched_at") >= middle), payloads.filter(F.unix_seconds("fetched_at") < middle))
+    store, forward = fresh_store(spark), fresh_store(spark)
+    for batch in (late, early, late):
+        feature_tables.ingest_weather(store, batch)
+    feature_tables.ingest_weather(forward, payloads)
+    assert snapshot(feature_tables.stored_weather(store)) == snapshot(feature_tables.stored_weather(forward))

@@ -401,11 +401,32 @@ def vehicles_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- service quality --------------------------------------------------------------------
 
 
+def planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips planned for each landed service date by the timetable then in force."""
+    members = (_table(spark, data_dir, name) for name in ("trips_txt", "calendar_txt", "calendar_dates_txt"))
+    return service.planned_trips(*members, *SERVICE_DATES)
+
+
 def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned, run, cancelled and unreported trips for each landed service date and route."""
-    trips, calendar, exceptions = (_table(spark, data_dir, name) for name in ("trips_txt", "calendar_txt", "calendar_dates_txt"))
     headers = realtime.flatten_trip_updates(_table(spark, data_dir, "trip_feed"), dedupe=False)
-    return service.service_coverage(trips, calendar, exceptions, headers, *SERVICE_DATES)
+    return service.service_coverage(planned_trips(spark, data_dir), headers)
+
+
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.planned_visits(
+        planned_trips(spark, data_dir), _table(spark, data_dir, "stop_times_txt"), _observations(spark, data_dir)
+    )
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which transfers delays break: planned, observed and missed connections by stop and routes."""
+    return service.missed_connections(_visits(spark, data_dir))
+
+
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles bunch: planned and actual headways at each stop of a route."""
+    return service.headway_regularity(_visits(spark, data_dir))
 
 
 def segment_delay_changes(spark: SparkSession, data_dir: str) -> DataFrame:

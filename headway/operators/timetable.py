@@ -129,9 +129,10 @@ def _has_times(raw: DataFrame) -> Column:
     return blank_to_null("arrival_time").isNotNull() & blank_to_null("departure_time").isNotNull()
 
 
-def normalize_stop_times(raw: DataFrame) -> DataFrame:
-    """Stop times with both times, as seconds past service-day midnight (may pass 24 h)."""
+def normalize_stop_times(raw: DataFrame, *more: str) -> DataFrame:
+    """Stop times with both times, as seconds past service-day midnight (may pass 24 h), and ``more`` columns."""
     return raw.filter(_has_times(raw)).select(
+        *more,
         "trip_id",
         _int("stop_sequence").alias("stop_sequence"),
         "stop_id",

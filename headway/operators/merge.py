@@ -40,8 +40,3 @@ def upsert_columns(
         else:
             out.append(F.when(stored, F.col(f"t.{c}")).otherwise(F.col(f"i.{c}")).alias(c))
     return joined.select(*out)
-
-
-def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored yet (to be appended)."""
-    return incoming.join(target.select(*keys), keys, "left_anti")

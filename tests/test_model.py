@@ -87,6 +87,31 @@ def test_jobs_without_a_model(spark, odd, monkeypatch, rows):
     assert {r["method"] for r in jobs.answer_predict(spark, odd).select("method").distinct().collect()} <= {"bucket_mean", "route_fallback", "no_data"}
 
 
+def test_equal_inputs_are_scored_once(spark):
+    """Errors measured on groups of equal inputs are those of the rows, whose copies add no groups."""
+    rows = ml.split_train_test(timetable_rows(spark, 600)).cache()
+    model, mean = ml.train_delay_model(rows.where("not is_test"), 4), 70.0
+    scored = ml.score_delays(model, rows)
+    constant = F.sqrt(F.avg(F.pow(F.col("delay_seconds") - mean, 2)))
+    expected = scored.groupBy("is_test").agg(F.count("*"), ml.rmse(scored), constant).collect()
+    found = ml.errors(model, rows, mean, "is_test").collect()
+    assert [pytest.approx(tuple(row)) for row in sorted(expected)] == [tuple(row) for row in sorted(found)]
+    encoded = ml.PipelineModel(stages=model.stages[:-3]).transform(rows)
+    assert ml._cells(encoded.union(encoded)).count() == ml._cells(encoded).count()
+
+
+def test_many_stops_are_binned(spark):
+    """Each of 300 made-up stops has a delay of its own; neighbours in text order share a bin."""
+    stop = F.col("id") % 300
+    rows = timetable_rows(spark, 3_000).withColumn("id", F.substring("trip_id", 2, 9).cast("long"))
+    rows = rows.withColumns({"stop_id": F.format_string("s%03d", stop), "delay_seconds": stop.cast("int")}).drop("id")
+    model = ml.train_delay_model(rows, 60)
+    scored = ml.score_delays(model, rows, "tree_estimate")
+    assert scored.agg(ml.rmse(scored)).first()[0] < 20
+    inputs = ml.PipelineModel(stages=model.stages[:-3]).transform(rows)
+    assert 50 < inputs.select("stop_f").distinct().count() <= ml.BINS
+
+
 def test_split_does_not_depend_on_partitions(spark):
     rows = timetable_rows(spark, 2_000)
     chosen = [{r.trip_id for r in ml.split_train_test(rows.repartition(k)).filter("is_test").collect()} for k in (1, 5)]

@@ -26,11 +26,9 @@ METRICS_SCHEMA = (
 )
 
 
-def _errors(scored: DataFrame, mean: float) -> dict[bool, tuple[int, float, float]]:
+def _errors(model: PipelineModel, rows: DataFrame, mean: float) -> dict[bool, tuple[int, float, float]]:
     """Per split: rows, RMSE of the estimates, and RMSE of always saying ``mean``."""
-    constant = F.sqrt(F.avg(F.pow(F.col(ml.TARGET) - mean, 2)))
-    found = scored.groupBy("is_test").agg(F.count("*").alias("n"), ml.rmse(scored).alias("rmse"), constant.alias("mean_rmse"))
-    return {r["is_test"]: (r["n"], r["rmse"], r["mean_rmse"]) for r in found.collect()}
+    return {r["is_test"]: (r["n"], r["rmse"], r["mean_rmse"]) for r in ml.errors(model, rows, mean, "is_test").collect()}
 
 
 def retrain_delay_model(
@@ -52,11 +50,11 @@ def retrain_delay_model(
     train = staged.filter(~F.col("is_test"))
     model = ml.train_delay_model(train, trees)
     mean = train.agg(F.avg(ml.TARGET)).first()[0]
-    by_split = _errors(ml.score_delays(model, staged), mean)
+    by_split = _errors(model, staged, mean)
     n_test, test_rmse, mean_rmse = by_split.get(True, (0, None, None))
     if n_test and test_rmse > mean_rmse:
         model = ml.constant_model(model, mean)
-        by_split = _errors(ml.score_delays(model, staged), mean)
+        by_split = _errors(model, staged, mean)
         test_rmse = by_split[True][1]
     n_train, train_rmse, _ = by_split.get(False, (0, None, None))
     stamp = spark.range(1).select(

@@ -34,6 +34,8 @@ STOP_COLUMNS = [
 # --- stop search ---------------------------------------------------------------
 
 GRAM = 3
+# Shares of a search text's matches that different tasks can return.
+SEARCH_SHARES = 32
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -123,8 +125,7 @@ def stop_candidates(requests: DataFrame, stops: DataFrame) -> DataFrame:
     )
     scan = (
         reqs.join(chosen, "request_id", "left_anti")
-        .withColumn("_all", F.lit(True))
-        .join(stops.select("stop_id").withColumn("_all", F.lit(True)), "_all")
+        .crossJoin(stops.select("stop_id"))
         .select("request_id", "q", "stop_id")
     )
     return by_gram.unionByName(scan)
@@ -134,13 +135,26 @@ def search_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """Every (request, stop) whose name or code contains ``q`` case-insensitively.
 
     ``%`` and ``_`` in ``q`` are wildcards; NULL or '' matches every stop; a
-    NULL code never matches.
+    NULL code never matches.  Each distinct search text is answered once; its stops are
+    then dealt into shares, so that a frequent text with many matches is spread over tasks.
     """
-    candidates = stop_candidates(requests, stops)
-    matched = candidates.join(stops.select("stop_id", "name", "code"), "stop_id").filter(
-        _matches(F.col("q"))
-    )
-    return matched.select("request_id", "stop_id", "name", "code")
+    text = F.coalesce("q", F.lit(""))
+    share = F.pmod(F.xxhash64("stop_id"), F.lit(SEARCH_SHARES)).cast("int")
+    matched = _matched_stops(requests, stops, "stop_id", "name", "code").withColumn("_share", share)
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SEARCH_SHARES - 1)))
+    asked = requests.select("request_id", text.alias("q"), shares.alias("_share"))
+    # The answer is far larger than what is shuffled for it, so the number of tasks must not follow the latter.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, matched = (side.repartition(tasks, "q", "_share") for side in (asked, matched))
+    return asked.join(matched.hint("merge"), ["q", "_share"]).select("request_id", "stop_id", "name", "code")
+
+
+def _matched_stops(requests: DataFrame, stops: DataFrame, *columns: str) -> DataFrame:
+    """The stops that match each distinct search text ``q`` ('' for NULL)."""
+    text = F.coalesce("q", F.lit(""))
+    searches = requests.select(text.alias("request_id"), text.alias("q")).distinct()
+    candidates = stop_candidates(searches, stops).select("q", "stop_id")
+    return candidates.join(stops.select(*columns), "stop_id").filter(_matches(F.col("q")))
 
 
 def page_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
@@ -151,13 +165,7 @@ def page_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     only the rank bins of its page.
     """
     text = F.coalesce("q", F.lit(""))
-    searches = requests.select(text.alias("request_id"), text.alias("q")).distinct()
-    matched = (
-        stop_candidates(searches, stops)
-        .select("q", "stop_id")
-        .join(stops.select(*STOP_COLUMNS), "stop_id")
-        .filter(_matches(F.col("q")))
-    )
+    matched = _matched_stops(requests, stops, *STOP_COLUMNS)
     # Spark compares strings by UTF-8 bytes, which is code-point order.
     answers = ranked(matched, ["q"], [F.col("name"), F.col("stop_id")])
     skip = F.col("skip_rows").cast("bigint")

@@ -140,6 +140,14 @@ def test_search_with_wildcards_and_codes(spark):
     ]
 
 
+def test_matches_of_one_search_are_spread_over_tasks(spark):
+    """A text that every made-up stop matches does not leave its answer to one task."""
+    many = spark.range(300).select(F.col("id").cast("string").alias("stop_id"), F.lit("Quay").alias("name"), F.lit(None).cast("string").alias("code"))
+    found = network.search_stops(spark.createDataFrame([(1, ""), (2, None)], "request_id long, q string"), many)
+    rows = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 600 and len(rows) > 4
+
+
 def test_trip_without_stop_times_has_empty_list(spark):
     trips = spark.createDataFrame(
         [("T1", "R", "S", None, None, None), ("T2", "R", "S", "H", None, 1)],

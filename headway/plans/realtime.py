@@ -25,8 +25,13 @@ from headway.plans.store import TableStore
 HOUR = "hour_bucket"
 
 
-def _hour(col: str = "recorded_at") -> F.Column:
-    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
+def _hour(col: str | F.Column = "recorded_at") -> F.Column:
+    return F.floor(F.unix_seconds(col) / 3600).cast("bigint")
+
+
+def _distinct_by_hour(rows: DataFrame) -> DataFrame:
+    """One row per feed position, each hour's rows together: one shuffle serves both, and the log's files."""
+    return rows.repartition(HOUR).dropDuplicates([*rt.POSITION, HOUR])
 
 
 _POS = T.StructType(
@@ -48,19 +53,6 @@ OBSERVATION_SCHEMA = T.StructType(
         T.StructField("service_date", T.DateType()),
     ]
 )
-HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("poll_seq", T.LongType()),
-        T.StructField("entity_idx", T.LongType()),
-        T.StructField("trip_id", T.StringType()),
-        T.StructField("route_id", T.StringType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("recorded_at", T.TimestampType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("schedule_relationship", T.ShortType()),
-        T.StructField(HOUR, T.LongType()),
-    ]
-)
 
 
 def _hours_of(batch: DataFrame) -> F.Column:
@@ -70,7 +62,7 @@ def _hours_of(batch: DataFrame) -> F.Column:
 
 
 def append_observations(store: TableStore, feed: DataFrame) -> None:
-    """Add the observations of one batch of distinct feed rows; nothing stored is read or rewritten."""
+    """Add the observations of one batch of feed rows; nothing stored is read or rewritten."""
     reduced = rt.reduce_observations(rt.extract_delay_observations(feed, dedupe=False))
     store.append("delay_observations", reduced.select(*OBSERVATION_SCHEMA.names), ["service_date"])
 
@@ -94,23 +86,24 @@ def ingest_trip_feed(store: TableStore, feed: DataFrame) -> None:
     observations a second time changes nothing, and stop updates that were stored
     before the failure are told by their own positions.
     """
-    staged, staging = store.stage(rt.flatten_trip_updates(feed).withColumn(HOUR, _hour()))
-    hours = _hours_of(staged)
-    stored_headers = store.read("trip_updates", HEADER_SCHEMA).filter(hours)
-    headers = staged.join(stored_headers.select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti").select(*staged.columns)
-    batch = rt.distinct_positions(feed).join(headers.select(*rt.POSITION), rt.POSITION, "left_semi")
+    batch = feed.filter(F.col("trip_update").isNotNull()).withColumn(HOUR, _hour(rt.recorded_at()))
+    again = store.exists("trip_updates")
+    if again:
+        hours = _hours_of(batch)
+        batch = batch.join(store.read("trip_updates").filter(hours).select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti")
 
     append_observations(store, batch)
 
-    updates = rt.flatten_stop_time_updates(batch, dedupe=False).join(
-        headers.select(*rt.POSITION, HOUR), rt.POSITION
-    )
+    stops = F.struct(F.col("trip_update.stop_time_update")).alias("trip_update")
+    fresh = batch.select(*rt.POSITION, HOUR, stops)
     if store.exists("stop_time_updates"):
-        known = store.read("stop_time_updates").filter(hours).select(*rt.POSITION, HOUR)
-        updates = updates.join(known, [*rt.POSITION, HOUR], "left_anti").select(*updates.columns)
-    store.append("stop_time_updates", updates, [HOUR])
-    store.append("trip_updates", headers, [HOUR])
-    store.drop_stage(staging)
+        known = store.read("stop_time_updates")
+        known = known.filter(hours) if again else known
+        fresh = fresh.join(known.select(*rt.POSITION, HOUR), [*rt.POSITION, HOUR], "left_anti")
+    updates = rt.flatten_stop_time_updates(_distinct_by_hour(fresh), HOUR, dedupe=False)
+    store.append("stop_time_updates", updates, [HOUR], grouped=True)
+    headers = rt.flatten_trip_updates(batch, dedupe=False).withColumn(HOUR, _hour())
+    store.append("trip_updates", _distinct_by_hour(headers), [HOUR], grouped=True)
 
 
 def stored_observations(store: TableStore) -> DataFrame:
@@ -120,11 +113,11 @@ def stored_observations(store: TableStore) -> DataFrame:
 
 def ingest_vehicle_feed(store: TableStore, feed: DataFrame) -> None:
     """Append positions not stored yet to the hour-partitioned positions log."""
-    positions = rt.flatten_vehicle_positions(feed).withColumn(HOUR, _hour())
+    positions = rt.flatten_vehicle_positions(feed, dedupe=False).withColumn(HOUR, _hour())
     if store.exists("vehicle_positions"):
         stored = store.read("vehicle_positions").filter(_hours_of(positions)).select(*rt.POSITION, HOUR)
         positions = positions.join(stored, [*rt.POSITION, HOUR], "left_anti")
-    store.append("vehicle_positions", positions, [HOUR])
+    store.append("vehicle_positions", _distinct_by_hour(positions), [HOUR], grouped=True)
 
 
 def prune_realtime(store: TableStore, as_of, hours: int = 6) -> DataFrame:

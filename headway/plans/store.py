@@ -60,8 +60,9 @@ class TableStore:
             return df.hint("rebalance", *partition_by)
         return df
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = self._grouped(df, partition_by).write.mode("append")
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, grouped: bool = False) -> None:
+        """Add rows; ``grouped`` says that ``df`` already has each partition's rows together."""
+        writer = (df if grouped else self._grouped(df, partition_by)).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._current(name))

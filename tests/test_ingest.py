@@ -49,6 +49,15 @@ def test_batches_in_any_order_and_replays_match_one_pass(spark, feed):
     assert snapshot(updates) == snapshot(realtime.flatten_stop_time_updates(feed))
 
 
+def test_logs_are_shuffled_once(spark, feed):
+    """Dropping repeated deliveries and keeping an hour's rows together share one shuffle."""
+    positions = realtime.flatten_trip_updates(feed, dedupe=False).withColumn(realtime_tables.HOUR, F.lit(1).cast("long") + F.hour("recorded_at"))
+    one = realtime_tables._distinct_by_hour(positions.union(positions))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert one.count() == realtime.distinct_positions(positions).count()
+
+
 def test_stream_with_restart_equals_batch(spark, feed):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     store = fresh_store(spark)

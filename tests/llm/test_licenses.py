@@ -62,4 +62,4 @@ def test_notices(spark, tmp_path):
     found = {r.doc_id: r for r in licensed_documents(spark, str(tmp_path)).collect()}
     for i, (_, n_base, base, labels, score) in rows.items():
         assert (found[i].n_base, found[i].base_labels, found[i].labels, found[i].score) == (n_base, base, labels, score)
-    assert (found[2].first_word, found[2].last_word, found[4].first_word) == (6, 11, None)
+    assert (found[2].first_word, found[2].last_word, found[4].first_word) == (7, 12, None)

@@ -63,8 +63,8 @@ def _hours_of(batch: DataFrame) -> F.Column:
 
 def append_observations(store: TableStore, feed: DataFrame) -> None:
     """Add the observations of one batch of feed rows; nothing stored is read or rewritten."""
-    reduced = rt.reduce_observations(rt.extract_delay_observations(feed, dedupe=False))
-    store.append("delay_observations", reduced.select(*OBSERVATION_SCHEMA.names), ["service_date"])
+    reduced = rt.reduced_observations(feed).select(*OBSERVATION_SCHEMA.names)
+    store.append("delay_observations", reduced, ["service_date"], grouped=True)
 
 
 def compact_observations(store: TableStore, first: str, last: str) -> None:

@@ -58,6 +58,14 @@ def test_logs_are_shuffled_once(spark, feed):
     assert one.count() == realtime.distinct_positions(positions).count()
 
 
+def test_observations_are_reduced_after_one_shuffle(spark, feed):
+    """Nothing is sorted before the shuffle, where a task may hold more rows than its memory."""
+    plan = realtime.reduced_observations(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    before = plan[plan.index("Exchange hashpartitioning") :]
+    assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_stream_with_restart_equals_batch(spark, feed):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     store = fresh_store(spark)

@@ -60,10 +60,12 @@ def test_logs_are_shuffled_once(spark, feed):
 
 def test_observations_are_reduced_after_one_shuffle(spark, feed):
     """Nothing is sorted before the shuffle, where a task may hold more rows than its memory."""
-    plan = realtime.reduced_observations(feed)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
-    before = plan[plan.index("Exchange hashpartitioning") :]
-    assert "Aggregate" not in before and "Sort" not in before
+    reduced = realtime.reduced_observations(feed)
+    for rows in (reduced, realtime.combine_observations(spark.createDataFrame([], realtime_tables.OBSERVATION_SCHEMA))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        before = plan[plan.index("Exchange hashpartitioning") :]
+        assert "Aggregate" not in before and "Sort" not in before
 
 
 def test_stream_with_restart_equals_batch(spark, feed):

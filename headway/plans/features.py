@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import features as feat
 from headway.operators.merge import upsert_columns, upsert_rows
-from headway.operators.stats import route_delay_stats
+from headway.operators.stats import route_delay_stats, trailing
 from headway.plans.store import TableStore
 from headway.sources.holidays import DEFAULT_REGION, holiday_scan, latest_holidays
 from headway.sources.weather import READING_COLUMNS, earliest_readings, first_readings, weather_scan
@@ -52,22 +52,20 @@ def refresh_route_delay_stats(
     return store.read("route_delay_stats")
 
 
-def merge_training_features(store: TableStore, features: DataFrame) -> int:
+def merge_training_features(store: TableStore, features: DataFrame) -> None:
     """Merge a feature build: new keys inserted whole, existing keys refresh some columns.
 
-    The build is staged first, so that it is computed once.  Returns its number of rows.
+    The build is read for its dates and then whole, so its observations should be stored ones.
     """
-    staged, staging = store.stage(features.select(*feat.FEATURE_COLUMNS))
+    features = features.select(*feat.FEATURE_COLUMNS)
     if store.exists("training_features"):
         stored = store.read("training_features").select(*feat.FEATURE_COLUMNS)
-        touched = stored.join(staged.select("service_date").distinct(), "service_date", "left_semi")
-        merged = upsert_columns(touched, staged, feat.FEATURE_KEY, feat.REFRESHED_COLUMNS)
+        dates = F.broadcast(features.select("service_date").distinct())
+        touched = stored.join(dates, "service_date", "left_semi")
+        merged = upsert_columns(touched, features, feat.FEATURE_KEY, feat.REFRESHED_COLUMNS)
         store.replace_partitions("training_features", merged, ["service_date"])
     else:
-        store.append("training_features", staged, ["service_date"])
-    rows = staged.count()
-    store.drop_stage(staging)
-    return rows
+        store.append("training_features", features, ["service_date"])
 
 
 def refresh_features(
@@ -88,7 +86,8 @@ def refresh_features(
     store.replace("route_delay_stats", merged)
     stats_rows = stats.count()
     features = feat.build_training_features(observations, holidays, weather, as_of, days)
-    feature_rows = merge_training_features(store, features)
+    merge_training_features(store, features)
+    feature_rows = trailing(observations, as_of, days).count()  # a feature row for each
     return store.spark.createDataFrame(
         [(stats_rows, feature_rows)], "route_stats_rows bigint, feature_rows bigint"
     )

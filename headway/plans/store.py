@@ -67,17 +67,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._current(name))
 
-    def _stage(self, df: DataFrame, partition_by: list[str] | None) -> str:
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        writer = self._grouped(df, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        return staging
-
     def stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         """Write ``df`` to a staging folder and return it read back, with its path."""
-        staging = self._stage(df, None)
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(staging)
         return self.spark.read.parquet(staging), staging
 
     def drop_stage(self, staging: str) -> None:
@@ -101,19 +94,17 @@ class TableStore:
             delete_path(self.spark, f"{self.path(name)}/{written.pop(0)}")
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Overwrite only the partitions present in ``df``; other partitions stay."""
+        """Overwrite only the partitions present in ``df``; other partitions stay.
+
+        ``df`` may read the table itself: old files go once all new ones are written.
+        """
         if not self.exists(name):
             self.append(name, df, partition_by)
             return
-        staging = self._stage(df, partition_by)
-        if not has_data_files(self.spark, staging):
-            delete_path(self.spark, staging)
-            return
-        staged = self.spark.read.parquet(staging)
         (
-            staged.write.mode("overwrite")
+            self._grouped(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self._current(name))
         )
-        delete_path(self.spark, staging)

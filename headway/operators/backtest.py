backtest_predictions: shuffle the history once for each bucket

Symptom: backtest_predictions shuffled ten times as many bytes as it read from the feed.
Evidence: 288 of 503 MB were the same observations, moved again for each step: to add up a bucket's days, to put them in order, to find the days asked for and to join the predictions back to their targets.
Fix: a bucket's observations are brought together once, and a running sum over its days gives each target its history there; route totals are added up by day before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 791 s, shuffle 5.66 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.92 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5206 -> 3534 s, shuffle 35.56 -> 22.07 GB, spill 3.77 -> 0.00 GB, read 11.75 -> 5.94 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 885 -> 805 MB; with hot keys, at 1 GB of input CPU 1140 -> 765 s, shuffle 5.66 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.92 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -49,21 +49,31 @@ def observation_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _known(versions: DataFrame, targets: DataFrame, keys: list[str], n: str, mean: str) -> DataFrame:
-    """Count and mean delay of each key's history, for every day on which it has a target."""
+def _events(versions: DataFrame) -> DataFrame:
+    """The days after which versions enter and leave their bucket's history, and those of the targets.
+
+    ``n`` and ``delay`` are what the history gains or loses; ``actual`` is the delay of a target.
+    """
+    day, fetched, newest = utc_date(F.col("observed_at")), F.date_sub("known_from", 1), F.col("known_until").isNull()
     # A midnight looks back to observations of the same time of day so many days before.
-    oldest_use = utc_date(F.col("observed_at") + F.make_dt_interval(F.lit(HISTORY_DAYS)))
-    span = versions.withColumn("until", F.least("known_until", oldest_use)).where("known_from <= until")
+    last = F.least("known_until", utc_date(F.col("observed_at") + F.make_dt_interval(F.lit(HISTORY_DAYS))))
+    used = F.coalesce(fetched < last, F.lit(False))
+    # Most are fetched on their own day: one event then serves the history and the target.
+    both = used & newest & (fetched == day)
+
+    def event(when: Column, at: Column, sign: int, target: Column) -> Column:
+        delay = F.col("delay_seconds")
+        return F.when(when, F.struct(at.alias("day"), F.lit(sign).alias("n"), (delay * sign).alias("delay"), F.when(target, delay).alias("actual")))
 
-    def change(day: Column, sign: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(sign).alias("n"), (F.col("delay_seconds") * sign).cast("long").alias("delay"))
+    events = F.array(event(used, fetched, 1, both), event(used, last, -1, F.lit(False)), event(newest & ~both, day, 0, F.lit(True)))
+    return versions.select(*BUCKET, F.inline(events)).where("day IS NOT NULL")
 
-    changes = span.select(*keys, F.explode(F.array(change(F.col("known_from"), 1), change(F.date_add("until", 1), -1))).alias("change"))
-    asked = targets.select(*keys, F.struct("day", F.lit(0).alias("n"), F.lit(0).cast("long").alias("delay")).alias("change"))
-    daily = changes.union(asked).groupBy(*keys, "change.day").agg(F.sum("change.n").alias("n"), F.sum("change.delay").alias("delay"))
-    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = daily.select(*keys, "day", F.sum("n").over(so_far).alias(n), F.sum("delay").over(so_far).alias("delay"))
-    return total.where(F.col(n) > 0).select(*keys, "day", n, (F.col("delay") / F.col(n)).alias(mean))
+
+def _known(events: DataFrame, keys: list[str], n: str, mean: str) -> DataFrame:
+    """Add the count and mean delay of each key's history at the midnight before the event."""
+    before = f"(PARTITION BY {', '.join(keys)} ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    total = events.withColumns({n: F.expr(f"sum(n) OVER {before}"), "total": F.expr(f"sum(delay) OVER {before}")})
+    return total.withColumn(mean, F.when(F.col(n) > 0, F.col("total") / F.col(n))).drop("total")
 
 
 def backtest_predictions(versions: DataFrame) -> DataFrame:
@@ -71,17 +81,15 @@ def backtest_predictions(versions: DataFrame) -> DataFrame:
 
     ``versions`` are ``observation_versions``.  Targets are the last ones; bucket, route and
     thresholds are those of live predictions, with 0 where there is no history.
+
+    A bucket's versions are brought together once, and its targets find its history there.
+    Routes have too many versions for that: theirs are added up by day first.
     """
-    targets = versions.where("known_until IS NULL").select(*BUCKET, "delay_seconds", utc_date(F.col("observed_at")).alias("day"))
-    buckets = _known(versions, targets, BUCKET, "b_n", "b_mean")
-    routes = _known(versions, targets, ["route_id"], "r_n", "r_mean")
-    # Few methods and many targets: each bucket is looked up once a day, then its targets.
-    predicted = choose_prediction(
-        targets.select(*BUCKET, "day").distinct().join(buckets, [*BUCKET, "day"], "left").join(routes, ["route_id", "day"], "left")
-    )
-    error = F.col("predicted_delay_seconds") - F.col("delay_seconds")
-    return (
-        targets.join(predicted.select(*BUCKET, "day", "method", "predicted_delay_seconds"), [*BUCKET, "day"])
-        .groupBy("day", "method")
-        .agg(F.count("*").alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"))
+    targets = _known(_events(versions), BUCKET, "b_n", "b_mean").where("actual IS NOT NULL")
+    daily = _events(versions).groupBy("route_id", "day").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
+    routes = _known(daily, ["route_id"], "r_n", "r_mean").select("route_id", "day", "r_n", "r_mean")
+    predicted = choose_prediction(targets.select("route_id", "day", "actual", "b_n", "b_mean").join(routes, ["route_id", "day"], "left"))
+    error = F.col("predicted_delay_seconds") - F.col("actual")
+    return predicted.groupBy("day", "method").agg(
+        F.count("*").alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(F.pow(error, 2))).alias("rmse")
     )

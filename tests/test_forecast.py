@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from headway.operators import backtest, forecast
 
@@ -55,6 +56,25 @@ def test_full_buckets_and_first_routes(spark):
     assert found[(8, "bucket_mean")] == (1, 30.0, 30.0)
 
 
+def test_history_is_shuffled_once_for_each_bucket(spark):
+    versions = backtest.observation_versions(spark.createDataFrame([report(1, day(1), "a", 100)], FEED))
+    plan = backtest.backtest_predictions(versions)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(route_id#\d+, stop_id#", plan)) == 1
+
+
+def test_odd_rows_in_the_backtest(spark):
+    """Made-up rows without a fetch time or trip, with a clock that runs ahead, and delivered twice."""
+    unfetched = (1, 0, None, *report(1, day(2), "a", 30)[3:])
+    timeless = (2, 0, None, "e", (("b", "R", "20310101", None), None, 0, [("S", 1, None, (50, None), None)]))
+    ahead = report(3, day(1), None, 100, seen=day(5))
+    rows = [unfetched, timeless, ahead, report(4, day(3), "c", 0), report(5, day(20), "d", 0)]
+    # What was never seen to arrive is no history, and without any time it has no day to be predicted for.
+    # The clock that is ahead counts from its arrival on, and for fourteen days after its own time.
+    expected = {(2, "route_fallback"): (1, 70.0, 70.0), (3, "route_fallback"): (1, 100.0, 100.0), (5, "route_fallback"): (1, -50.0, 50.0), (20, "no_data"): (1, 0.0, 0.0)}
+    assert errors_of(spark, rows) == errors_of(spark, rows * 2) == expected
+    assert errors_of(spark, []) == {}
+
+
 def test_services_follow_dated_exceptions(spark):
     flags = ", ".join(f"{name} boolean" for name in forecast.WEEKDAYS)
     always, never = [True] * 7, [False] * 7

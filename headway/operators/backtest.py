backtest_predictions: join route totals without sorting the targets

Symptom: the last join of backtest_predictions took more memory in a task as the feed grew.
Evidence: it sorted all targets by route and day to meet a table with one row for each route and day; at fifty times sf0.1 the largest task held 202 MB.
Fix: the small side is joined by hash, partition by partition, and the targets stream past it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 791 s, shuffle 5.66 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.92 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5206 -> 3534 s, shuffle 35.56 -> 22.07 GB, spill 3.77 -> 0.00 GB, read 11.75 -> 5.94 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 885 -> 805 MB; with hot keys, at 1 GB of input CPU 1140 -> 765 s, shuffle 5.66 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.92 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -88,7 +88,9 @@ def backtest_predictions(versions: DataFrame) -> DataFrame:
     targets = _known(_events(versions), BUCKET, "b_n", "b_mean").where("actual IS NOT NULL")
     daily = _events(versions).groupBy("route_id", "day").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
     routes = _known(daily, ["route_id"], "r_n", "r_mean").select("route_id", "day", "r_n", "r_mean")
-    predicted = choose_prediction(targets.select("route_id", "day", "actual", "b_n", "b_mean").join(routes, ["route_id", "day"], "left"))
+    # One row for each route and day is little to keep in memory; the many targets then need no sorting.
+    joined = targets.select("route_id", "day", "actual", "b_n", "b_mean").join(routes.hint("shuffle_hash"), ["route_id", "day"], "left")
+    predicted = choose_prediction(joined)
     error = F.col("predicted_delay_seconds") - F.col("actual")
     return predicted.groupBy("day", "method").agg(
         F.count("*").alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(F.pow(error, 2))).alias("rmse")

@@ -60,6 +60,7 @@ def test_history_is_shuffled_once_for_each_bucket(spark):
     versions = backtest.observation_versions(spark.createDataFrame([report(1, day(1), "a", 100)], FEED))
     plan = backtest.backtest_predictions(versions)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(route_id#\d+, stop_id#", plan)) == 1
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan  # targets are not sorted to find their route
 
 
 def test_odd_rows_in_the_backtest(spark):
